@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _READ_BACK: dict[str, DataFrame] = {}
 
 
