@@ -320,3 +320,110 @@ def unit_normalized_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         "codi_eoi bigint, magnitud bigint, data_hora timestamp_ntz, valor double, valor_ugm3 double, "
         "unit_seen string, unit_mismatch boolean",
     )
+
+
+# DuckDB reference statements over views named like the tables; each states
+# what its query returns, for comparison in tests.
+def _with_bronze(body: str) -> str:
+    from smogline.plans.bronze import BRONZE_CTE_SQL
+
+    return f"WITH {BRONZE_CTE_SQL},\nsr AS (SELECT * FROM bronze WHERE codi_eoi IS NOT NULL AND magnitud IS NOT NULL)\n{body}"
+
+
+DAILY_MEANS_SQL = _with_bronze("""
+SELECT codi_eoi, magnitud, CAST(data_hora AS DATE) AS day, avg(valor) AS mean_valor, min(valor) AS min_valor,
+       max(valor) AS max_valor, count(*) AS n_readings, CAST(count(DISTINCT data_hora) AS INTEGER) AS n_hours
+FROM sr GROUP BY 1, 2, 3""")
+
+ANNUAL_STATION_MEANS_SQL = _with_bronze("""
+SELECT codi_eoi, magnitud, CAST(year(data_hora) AS INTEGER) AS year, avg(valor) AS mean_valor,
+       count(*) AS n_readings, count(DISTINCT data_hora) AS n_hours,
+       count(DISTINCT data_hora) / (CASE WHEN (year(data_hora) % 4 = 0 AND year(data_hora) % 100 <> 0)
+            OR year(data_hora) % 400 = 0 THEN 8784.0 ELSE 8760.0 END) AS coverage
+FROM sr GROUP BY 1, 2, 3, year(data_hora)""")
+
+MONTHLY_COUNTY_MEANS_SQL = _with_bronze("""
+SELECT nom_comarca, magnitud, CAST(date_trunc('month', data_hora) AS DATE) AS month, avg(valor) AS mean_valor,
+       count(*) AS n_readings, count(DISTINCT codi_eoi) AS n_stations
+FROM bronze WHERE nom_comarca IS NOT NULL AND magnitud IS NOT NULL GROUP BY 1, 2, 3""")
+
+DIURNAL_PROFILE_SQL = _with_bronze("""
+SELECT magnitud, tipus_estacio, CAST(hour(data_hora) AS INTEGER) AS hour, avg(valor) AS mean_valor,
+       count(*) AS n_readings
+FROM bronze WHERE magnitud IS NOT NULL GROUP BY 1, 2, 3""")
+
+WEEKDAY_PROFILE_SQL = _with_bronze("""
+SELECT magnitud, area_urbana, CAST(isodow(data_hora) AS INTEGER) AS weekday, avg(valor) AS mean_valor,
+       count(*) AS n_readings
+FROM bronze WHERE magnitud IS NOT NULL GROUP BY 1, 2, 3""")
+
+STATION_PERCENTILES_SQL = _with_bronze("""
+SELECT codi_eoi, magnitud, CAST(year(data_hora) AS INTEGER) AS year, quantile_cont(valor, 0.5) AS p50,
+       quantile_cont(valor, 0.95) AS p95, quantile_cont(valor, 0.98) AS p98, max(valor) AS max_valor,
+       count(*) AS n_readings
+FROM sr GROUP BY 1, 2, 3""")
+
+WEEKLY_MEAN_BY_YEAR_SQL = _with_bronze("""
+SELECT codi_eoi, magnitud, CAST(year(data_hora) AS INTEGER) AS year,
+       CAST(strftime(data_hora, '%U') AS INTEGER) AS week, avg(valor) AS mean_valor, min(valor) AS min_valor,
+       max(valor) AS max_valor, count(*) AS n_readings
+FROM sr GROUP BY 1, 2, 3, 4""")
+
+EXCEEDANCE_COUNTS_SQL = _with_bronze("""
+SELECT s.codi_eoi, s.magnitud, CAST(year(s.data_hora) AS INTEGER) AS year, count(DISTINCT s.data_hora) AS n_hours,
+       count(DISTINCT CASE WHEN s.valor > p.llindar_horari THEN s.data_hora END) AS n_exceeding,
+       count(DISTINCT CASE WHEN s.valor > p.llindar_horari THEN s.data_hora END) / count(DISTINCT s.data_hora)
+           AS share_exceeding,
+       p.llindar_horari AS threshold
+FROM sr s JOIN aq_pollutants p ON s.magnitud = p.magnitud AND p.llindar_horari IS NOT NULL
+GROUP BY 1, 2, 3, p.llindar_horari""")
+
+STATION_TYPE_GAP_SQL = _with_bronze("""
+SELECT nom_comarca, magnitud, CAST(date_trunc('month', data_hora) AS DATE) AS month,
+       avg(CASE WHEN tipus_estacio = 'traffic' THEN valor END) AS traffic_mean,
+       avg(CASE WHEN tipus_estacio = 'background' THEN valor END) AS background_mean,
+       avg(CASE WHEN tipus_estacio = 'traffic' THEN valor END)
+         - avg(CASE WHEN tipus_estacio = 'background' THEN valor END) AS gap,
+       count(CASE WHEN tipus_estacio = 'traffic' THEN 1 END) AS n_traffic,
+       count(CASE WHEN tipus_estacio = 'background' THEN 1 END) AS n_background
+FROM bronze WHERE nom_comarca IS NOT NULL AND magnitud IS NOT NULL AND tipus_estacio IN ('traffic', 'background')
+GROUP BY 1, 2, 3""")
+
+HIERARCHY_ROLLUP_SQL = _with_bronze("""
+SELECT CASE WHEN grouping(nom_comarca) = 1 THEN 'all' WHEN grouping(municipi) = 1 THEN 'county'
+            WHEN grouping(codi_eoi) = 1 THEN 'municipality' ELSE 'station' END AS level,
+       nom_comarca, municipi, codi_eoi, magnitud, CAST(date_trunc('month', data_hora) AS DATE) AS month,
+       avg(valor) AS mean_valor, count(*) AS n_readings
+FROM bronze WHERE magnitud IS NOT NULL
+GROUP BY GROUPING SETS ((nom_comarca, municipi, codi_eoi, magnitud, month), (nom_comarca, municipi, magnitud, month),
+                        (nom_comarca, magnitud, month), (magnitud, month))""")
+
+TREND_SLOPE_SQL = _with_bronze("""
+SELECT codi_eoi, magnitud, 12 * regr_slope(m, year(month) * 12 + month(month)) AS slope_per_year,
+       CAST(count(*) AS INTEGER) AS n_months, min(month) AS first_month, max(month) AS last_month
+FROM (SELECT codi_eoi, magnitud, CAST(date_trunc('month', data_hora) AS DATE) AS month, avg(valor) AS m
+      FROM sr GROUP BY 1, 2, 3)
+GROUP BY 1, 2""")
+
+YOY_CHANGE_SQL = _with_bronze("""
+SELECT a.codi_eoi, a.magnitud, a.year, a.mean_valor, b.mean_valor AS prev_mean, a.mean_valor - b.mean_valor AS change,
+       CASE WHEN b.mean_valor <> 0 THEN (a.mean_valor - b.mean_valor) / b.mean_valor END AS pct_change
+FROM (SELECT codi_eoi, magnitud, CAST(year(data_hora) AS INTEGER) AS year, avg(valor) AS mean_valor FROM sr GROUP BY 1, 2, 3) a
+LEFT JOIN (SELECT codi_eoi, magnitud, CAST(year(data_hora) AS INTEGER) AS year, avg(valor) AS mean_valor FROM sr GROUP BY 1, 2, 3) b
+  ON a.codi_eoi = b.codi_eoi AND a.magnitud = b.magnitud AND a.year = b.year + 1""")
+
+TOP_POLLUTED_STATIONS_SQL = _with_bronze("""
+SELECT magnitud, year, CAST(rank AS INTEGER) AS rank, codi_eoi, mean_valor, coverage FROM (
+  SELECT *, row_number() OVER (PARTITION BY magnitud, year ORDER BY mean_valor DESC, codi_eoi) AS rank FROM (
+    SELECT codi_eoi, magnitud, CAST(year(data_hora) AS INTEGER) AS year, avg(valor) AS mean_valor,
+           count(DISTINCT data_hora) / (CASE WHEN (year(data_hora) % 4 = 0 AND year(data_hora) % 100 <> 0)
+            OR year(data_hora) % 400 = 0 THEN 8784.0 ELSE 8760.0 END) AS coverage
+    FROM sr GROUP BY 1, 2, 3, year(data_hora)))
+WHERE rank <= 10""")
+
+UNIT_NORMALIZED_READINGS_SQL = _with_bronze("""
+SELECT b.codi_eoi, b.magnitud, b.data_hora, b.valor, b.valor * p.factor_ugm3 AS valor_ugm3,
+       replace(trim(b.unitats), 'μ', 'µ') AS unit_seen,
+       coalesce(replace(trim(b.unitats), 'μ', 'µ') IS DISTINCT FROM p.unitats AND b.unitats IS NOT NULL, false)
+           AS unit_mismatch
+FROM bronze b JOIN aq_pollutants p ON b.magnitud = p.magnitud""")

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from smogline.functions.values import is_missing
 from smogline.operators.repair import REPAIR_KEYS, apply_donors, find_donors, zero_positions_to_null
 from smogline.operators.reshape import unpivot_hours, with_day, with_reading_time
-from smogline.schema import BRONZE_COLUMNS, EXPORT_ID_COLUMNS, FILL_COLUMNS, HOUR_COLUMNS, ORDER_COLUMNS, POSITION_COLUMNS
+from smogline.schema import (
+    BRONZE_COLUMNS,
+    EXPORT_ID_COLUMNS,
+    EXPORT_SCHEMA as EXPORT_SCHEMA_FOR_PREFIX,
+    FILL_COLUMNS,
+    HOUR_COLUMNS,
+    ORDER_COLUMNS,
+    POSITION_COLUMNS,
+)
 from smogline.session import conform, stored_table
 from smogline.sources.tables import EXPORT, export_of, read_export, table_path
 
@@ -77,11 +85,12 @@ def repaired_wide_of(export: DataFrame) -> DataFrame:
     return repaired.withColumn("n_readings", n_readings(repaired))
 
 
-def bronze_of(export: DataFrame) -> DataFrame:
-    """Bronze readings with their order columns (``hour_slot``, ``src_file``, ``src_row``)."""
+def bronze_of(export: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Bronze readings with their order columns (``hour_slot``, ``src_file``, ``src_row``)
+    and any ``extra`` columns of the input carried along."""
     long = unpivot_hours(repaired_wide_of(export).drop("n_readings", "was_unnamed"), drop_missing=True)
     long = with_reading_time(long)
-    return long.select(*BRONZE_COLUMNS, *ORDER_COLUMNS)
+    return long.select(*BRONZE_COLUMNS, *ORDER_COLUMNS, *(extra or []))
 
 
 def bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,3 +237,24 @@ bronze AS (
 
 BRONZE_SQL = f"""WITH {BRONZE_CTE_SQL}
 SELECT {", ".join(BRONZE_COLUMNS)} FROM bronze"""
+
+
+def export_prefix(spark: SparkSession, data_dir: str, n_blocks: int = 99, block_bytes: int = 50 * 1024 * 1024) -> DataFrame:
+    """Bronze built from only the first ``n_blocks`` blocks of ``block_bytes`` of the export file.
+
+    The cap keeps rows of the input splits that start within the first
+    ``n_blocks * block_bytes`` bytes of their file; the cut falls on split
+    boundaries, and with the default cap the export's files are read whole
+    at these sizes.
+    """
+    from smogline.sources.csv_export import first_blocks
+
+    raw = first_blocks(
+        spark.read.schema(EXPORT_SCHEMA_FOR_PREFIX).parquet(table_path(data_dir, EXPORT)), n_blocks, block_bytes
+    )
+    export = raw.select(
+        *[c for c in raw.columns],
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.row_index").alias("src_row"),
+    )
+    return bronze_of(export).select(*BRONZE_COLUMNS)
