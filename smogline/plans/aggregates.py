@@ -111,15 +111,35 @@ def station_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_station_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate percentiles per series and year from a mergeable sketch (rank error 1/accuracy)."""
+def approx_station_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000,
+                               exact_below: int = 1_000) -> DataFrame:
+    """Approximate percentiles per series and year, within 1% of rank of the exact ones.
+
+    Large groups use a mergeable quantile sketch (rank error 1/accuracy).  A
+    sketch returns one of the readings, which for a group of fewer than about
+    a hundred readings can fall outside the 1% rank band around an
+    interpolated quantile; groups below ``exact_below`` readings therefore
+    take the exact interpolated percentile, which is cheap at that size.
+    Group sizes come from the small hourly table and are broadcast; both
+    aggregates run in the same single pass over the readings.
+    """
     b = series_readings(spark, data_dir).withColumn("year", F.year("data_hora"))
+    sizes = (
+        hourly_values(spark, data_dir).groupBy(*SERIES, F.year("data_hora").alias("year"))
+        .agg(F.sum("n").alias("_n"))
+        .where(F.col("_n") < exact_below)
+        .select(*SERIES, "year", F.lit(True).alias("_small"))
+    )
+    b = b.join(broadcast_if_small(sizes, 5_000_000), [*SERIES, "year"], "left")
+    small = F.col("_small").isNotNull()
+    ps = [0.5, 0.95, 0.98]
     out = b.groupBy(*SERIES, "year").agg(
-        F.percentile_approx("valor", [0.5, 0.95, 0.98], accuracy).alias("p"),
+        F.percentile_approx(F.when(~small, F.col("valor")), ps, accuracy).alias("pa"),
+        F.percentile(F.when(small, F.col("valor")), ps).alias("pe"),
         F.count("valor").alias("n_readings"),
     )
-    out = out.select(*SERIES, "year", *[F.col("p")[i].alias(n) for i, n in enumerate(["p50", "p95", "p98"])],
-                     "n_readings")
+    out = out.select(*SERIES, "year", *[F.coalesce(F.col("pe")[i], F.col("pa")[i]).alias(n)
+                                        for i, n in enumerate(["p50", "p95", "p98"])], "n_readings")
     return conform(
         out, "codi_eoi bigint, magnitud bigint, year int, p50 double, p95 double, p98 double, n_readings bigint"
     )
@@ -399,7 +419,8 @@ GROUP BY GROUPING SETS ((nom_comarca, municipi, codi_eoi, magnitud, month), (nom
                         (nom_comarca, magnitud, month), (magnitud, month))""")
 
 TREND_SLOPE_SQL = _with_bronze("""
-SELECT codi_eoi, magnitud, 12 * regr_slope(m, year(month) * 12 + month(month)) AS slope_per_year,
+SELECT codi_eoi, magnitud,
+       CASE WHEN count(*) >= 2 THEN 12 * regr_slope(m, year(month) * 12 + month(month)) END AS slope_per_year,
        CAST(count(*) AS INTEGER) AS n_months, min(month) AS first_month, max(month) AS last_month
 FROM (SELECT codi_eoi, magnitud, CAST(date_trunc('month', data_hora) AS DATE) AS month, avg(valor) AS m
       FROM sr GROUP BY 1, 2, 3)

@@ -37,7 +37,7 @@ def small(data_root):
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    path = os.path.join(data_root, "odd")
     if not os.path.exists(os.path.join(path, "aq_daily_export.parquet")):
         pytest.skip("no odd-rows copy of the tables")
     return path
