@@ -30,7 +30,7 @@ from smogline.schema import (
     ORDER_COLUMNS,
     POSITION_COLUMNS,
 )
-from smogline.session import conform, stored_table
+from smogline.session import conform, ensure_parallelism, stored_table
 from smogline.sources.tables import EXPORT, export_of, read_export, table_path
 
 LONG_SPEC = (
@@ -102,9 +102,10 @@ def bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, EXPORT)
 
     def build() -> DataFrame:
-        return bronze_of(read_export(spark, path)).sortWithinPartitions("codi_eoi", "magnitud", "data_hora")
+        export = ensure_parallelism(read_export(spark, path))
+        return bronze_of(export).sortWithinPartitions("codi_eoi", "magnitud", "data_hora")
 
-    return stored_table(spark, "bronze", [path], build, version="2")
+    return stored_table(spark, "bronze", [path], build, version="3")
 
 
 def bronze_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -268,28 +268,67 @@ def neighbour_correlation(spark: SparkSession, data_dir: str, radius_km: float =
     return conform(out, "eoi_a bigint, eoi_b bigint, magnitud bigint, n_hours bigint, correlation double")
 
 
+CORRELATION_SCHEMA = "codi_eoi long, mag_a long, mag_b long, n_hours long, correlation double"
+
+
+def _station_correlations(pdf):
+    """Pairwise-complete Pearson correlations between the pollutants of one station."""
+    import numpy as np
+    import pandas as pd
+
+    wide = pdf.pivot_table(index="h", columns="magnitud", values="value", aggfunc="first")
+    codes = list(wide.columns)
+    present = wide.notna().to_numpy(dtype=np.int64)
+    shared = present.T @ present
+    corr = wide.corr(method="pearson", min_periods=3).to_numpy()
+    rows = []
+    for i in range(len(codes)):
+        for j in range(i + 1, len(codes)):
+            n = int(shared[i, j])
+            if n >= 1:
+                c = corr[i, j]
+                rows.append((codes[i], codes[j], n, None if (n < 3 or not np.isfinite(c)) else float(c)))
+    station = pdf["codi_eoi"].iloc[0]
+    return pd.DataFrame({
+        "codi_eoi": [station] * len(rows), "mag_a": [r[0] for r in rows], "mag_b": [r[1] for r in rows],
+        "n_hours": [r[2] for r in rows], "correlation": [r[3] for r in rows],
+    })
+
+
 def pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of each pair of pollutant codes at each station over their shared hours.
 
-    Hourly values are pivoted to one row per station hour with one column
-    per pollutant code; every pair's statistics are then aggregate
-    expressions of one grouped pass, so no row per pollutant pair is emitted.
+    Hourly values are grouped by station (one shuffle); each station's hours
+    form an hours-by-pollutants matrix whose pairwise-complete correlations
+    are computed in one vectorised step, so no row per pollutant pair and
+    hour is ever materialised.  A station's matrix is bounded by its time
+    span and the fixed list of pollutant codes.
     """
-    h = hourly_values(spark, data_dir)
-    codes = sorted(r.magnitud for r in h.select("magnitud").distinct().collect())
-    wide = h.groupBy("codi_eoi", "data_hora").pivot("magnitud", codes).agg(F.first("value"))
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(codes) for b in codes[i + 1:]]
-    for a, b in pairs:
-        x, y = F.col(f"`{a}`"), F.col(f"`{b}`")
-        n = F.count(F.when(x.isNotNull() & y.isNotNull(), 1))
-        aggs.append(F.struct(F.lit(a).alias("mag_a"), F.lit(b).alias("mag_b"), n.alias("n_hours"),
-                             pearson(x, y, n).alias("correlation")))
-    if not aggs:
-        empty = spark.createDataFrame([], "codi_eoi bigint, mag_a bigint, mag_b bigint, n_hours bigint, correlation double")
-        return empty
-    per_station = wide.groupBy("codi_eoi").agg(F.array(*aggs).alias("p"))
-    out = per_station.select("codi_eoi", F.explode("p").alias("p")).select("codi_eoi", "p.*").where(
-        F.col("n_hours") >= 1
-    )
+    from smogline.functions.time import epoch_hours
+
+    h = hourly_values(spark, data_dir).select("codi_eoi", "magnitud", epoch_hours("data_hora").alias("h"), "value")
+    out = h.groupBy("codi_eoi").applyInPandas(_station_correlations, CORRELATION_SCHEMA)
     return conform(out, "codi_eoi bigint, mag_a bigint, mag_b bigint, n_hours bigint, correlation double")
+
+
+# DuckDB reference statements over views named like the tables.
+def _with_bronze(body: str) -> str:
+    from smogline.plans.bronze import BRONZE_CTE_SQL
+
+    return f"WITH {BRONZE_CTE_SQL}\n{body}"
+
+
+STATION_CATALOG_SQL = _with_bronze("""
+SELECT codi_eoi, nom_estacio, codi_ine, municipi, codi_comarca, nom_comarca, tipus_estacio, area_urbana, altitud,
+       latitud AS lat, longitud AS lon
+FROM (SELECT *, row_number() OVER (PARTITION BY codi_eoi ORDER BY hour_slot, src_row) AS k
+      FROM bronze WHERE codi_eoi IS NOT NULL) WHERE k = 1""")
+
+COUNTY_REPORT_SQL = _with_bronze("""
+SELECT nom_comarca, count(*) AS n_stations, avg(latitud) AS centre_lat, avg(longitud) AS centre_lon,
+       count(*) FILTER (WHERE area_urbana = 'urban') AS n_urban,
+       count(*) FILTER (WHERE area_urbana = 'suburban') AS n_suburban,
+       count(*) FILTER (WHERE area_urbana = 'rural') AS n_rural
+FROM (SELECT *, row_number() OVER (PARTITION BY codi_eoi ORDER BY hour_slot, src_row) AS k
+      FROM bronze WHERE codi_eoi IS NOT NULL)
+WHERE k = 1 AND nom_comarca IS NOT NULL GROUP BY 1""")

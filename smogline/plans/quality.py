@@ -300,3 +300,76 @@ def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = scratch_path(spark, "export-quarantine") if work_dir(spark) else None
     return validate_export(spark, export_of(spark, data_dir, with_position=False), pollutants_of(spark, data_dir),
                            quarantine)
+
+
+# DuckDB reference statements over views named like the tables.
+def _with_series(body: str) -> str:
+    from smogline.plans.bronze import BRONZE_CTE_SQL
+
+    return (f"WITH {BRONZE_CTE_SQL},\nsr AS (SELECT * FROM bronze WHERE codi_eoi IS NOT NULL AND magnitud IS NOT NULL),\n"
+            f"hv AS (SELECT codi_eoi, magnitud, data_hora, CAST(epoch(data_hora) AS BIGINT) // 3600 AS h,\n"
+            f"       avg(valor) AS v, min(valor) AS vmin, max(valor) AS vmax, count(DISTINCT valor) AS nd\n"
+            f"       FROM sr GROUP BY 1, 2, 3)\n{body}")
+
+
+GAP_RUNS_SQL = _with_series("""
+SELECT codi_eoi, magnitud, prev + INTERVAL 1 HOUR AS gap_start, data_hora - INTERVAL 1 HOUR AS gap_end,
+       h - ph - 1 AS n_hours
+FROM (SELECT *, lag(data_hora) OVER w AS prev, lag(h) OVER w AS ph FROM hv
+      WINDOW w AS (PARTITION BY codi_eoi, magnitud ORDER BY h))
+WHERE h - ph > 1""")
+
+STUCK_VALUE_RUNS_SQL = _with_series("""
+SELECT codi_eoi, magnitud, min(data_hora) AS run_start, max(data_hora) AS run_end, count(*) AS n_hours,
+       min(vmin) AS valor
+FROM (SELECT *, sum(brk) OVER (PARTITION BY codi_eoi, magnitud ORDER BY h ROWS UNBOUNDED PRECEDING) AS run
+      FROM (SELECT *, CASE WHEN lag(h) OVER w IS NULL OR h - lag(h) OVER w <> 1 OR nd > 1 OR lag(nd) OVER w > 1
+                            OR vmin <> lag(vmin) OVER w THEN 1 ELSE 0 END AS brk
+            FROM hv WINDOW w AS (PARTITION BY codi_eoi, magnitud ORDER BY h)))
+WHERE nd = 1
+GROUP BY codi_eoi, magnitud, run HAVING count(*) >= 6""")
+
+POLLUTION_EPISODES_SQL = _with_series("""
+SELECT codi_eoi, magnitud, min(data_hora) AS episode_start, max(data_hora) AS episode_end,
+       count(*) AS n_exceeding, max(vmax) AS peak_valor
+FROM (SELECT *, sum(brk) OVER (PARTITION BY codi_eoi, magnitud ORDER BY h ROWS UNBOUNDED PRECEDING) AS run
+      FROM (SELECT *, CASE WHEN lag(h) OVER w IS NULL OR h - lag(h) OVER w > 3 THEN 1 ELSE 0 END AS brk
+            FROM (SELECT hv.* FROM hv JOIN aq_pollutants p ON hv.magnitud = p.magnitud
+                  WHERE p.llindar_horari IS NOT NULL AND hv.vmax > p.llindar_horari)
+            WINDOW w AS (PARTITION BY codi_eoi, magnitud ORDER BY h)))
+GROUP BY codi_eoi, magnitud, run""")
+
+ROLLING_8H_DAILY_MAX_SQL = _with_series("""
+SELECT codi_eoi, magnitud, CAST(data_hora AS DATE) AS day, max(CASE WHEN n8 >= 6 THEN m8 END) AS max_8h_mean,
+       CAST(count(CASE WHEN n8 >= 6 THEN 1 END) AS INTEGER) AS n_valid
+FROM (SELECT *, count(v) OVER w AS n8, avg(v) OVER w AS m8 FROM hv
+      WINDOW w AS (PARTITION BY codi_eoi, magnitud ORDER BY h RANGE BETWEEN 7 PRECEDING AND CURRENT ROW))
+GROUP BY 1, 2, 3""")
+
+SUSPECT_READINGS_SQL = _with_series("""
+SELECT s.codi_eoi, s.magnitud, s.data_hora, s.valor,
+       CASE WHEN s.valor < 0 THEN 'negative' ELSE 'spike' END AS reason, m.ref AS ref_level
+FROM sr s JOIN (SELECT codi_eoi, magnitud, date_trunc('month', data_hora) AS month, quantile_cont(valor, 0.5) AS ref
+                FROM sr GROUP BY 1, 2, 3) m
+  ON s.codi_eoi = m.codi_eoi AND s.magnitud = m.magnitud AND date_trunc('month', s.data_hora) = m.month
+WHERE s.valor < 0 OR (m.ref > 0 AND s.valor > 10 * m.ref)""")
+
+GAP_FILL_INTERPOLATION_SQL = _with_series("""
+SELECT codi_eoi, magnitud, data_hora + to_hours(CAST(s AS BIGINT)) AS data_hora,
+       CASE WHEN s = 0 THEN v ELSE v + (nv - v) * s / (nh - h) END AS valor, s > 0 AS filled
+FROM (SELECT *, unnest(CASE WHEN nh - h - 1 BETWEEN 1 AND 3 THEN generate_series(0, nh - h - 1) ELSE [0] END) AS s
+      FROM (SELECT *, lead(h) OVER w AS nh, lead(v) OVER w AS nv FROM hv
+            WINDOW w AS (PARTITION BY codi_eoi, magnitud ORDER BY h)))""")
+
+_PRESENT = [f"(h{h:02d} IS NOT NULL AND NOT isnan(h{h:02d}))" for h in range(1, 25)]
+DAILY_COVERAGE_SQL = f"""
+WITH e AS (SELECT *, CAST(try_strptime(data, '%d/%m/%Y') AS DATE) AS day FROM aq_daily_export
+           WHERE codi_eoi IS NOT NULL AND magnitud IS NOT NULL)
+SELECT codi_eoi, magnitud, day, count(*) AS n_rows,
+       CAST({" + ".join(f"max(CASE WHEN {p} THEN 1 ELSE 0 END)" for p in _PRESENT)} AS INTEGER) AS n_hours,
+       ({" + ".join(f"max(CASE WHEN {p} THEN 1 ELSE 0 END)" for p in _PRESENT)}) / 24.0 AS coverage,
+       ({" OR ".join(
+           f"(count(DISTINCT CASE WHEN {p} THEN h{i:02d} END) > 1 OR (count(CASE WHEN {p} THEN 1 END) > 0 "
+           f"AND count(CASE WHEN {p} THEN 1 END) < count(*)))"
+           for i, p in enumerate(_PRESENT, 1))}) AS conflicting
+FROM e WHERE day IS NOT NULL GROUP BY 1, 2, 3"""

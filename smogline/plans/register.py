@@ -162,3 +162,19 @@ def expected_hours_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         out,
         "codi_eoi bigint, magnitud bigint, year int, expected_hours bigint, present_hours bigint, coverage double",
     )
+
+
+# DuckDB reference statement over a view named like the export table.
+STATION_TYPE_HISTORY_SQL = """
+WITH d AS (SELECT codi_eoi, day, min(tipus_estacio) AS t
+           FROM (SELECT codi_eoi, tipus_estacio, CAST(try_strptime(data, '%d/%m/%Y') AS DATE) AS day
+                 FROM aq_daily_export WHERE codi_eoi IS NOT NULL AND tipus_estacio IS NOT NULL)
+           WHERE day IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, sum(brk) OVER (PARTITION BY codi_eoi ORDER BY day ROWS UNBOUNDED PRECEDING) AS run
+      FROM (SELECT *, CASE WHEN lag(t) OVER (PARTITION BY codi_eoi ORDER BY day) IS DISTINCT FROM t THEN 1 ELSE 0 END
+                      AS brk FROM d)),
+g AS (SELECT codi_eoi, run, min(day) AS valid_from, max(day) AS valid_to, min(t) AS tipus_estacio,
+             count(*) AS n_days FROM r GROUP BY 1, 2)
+SELECT codi_eoi, valid_from, valid_to, tipus_estacio, n_days,
+       run = max(run) OVER (PARTITION BY codi_eoi) AS is_current
+FROM g"""

@@ -128,3 +128,17 @@ def conform(df: DataFrame, spec: str) -> DataFrame:
         name, typ = part.strip().split(" ", 1)
         cols.append(F.col(name).cast(typ.strip()).alias(name))
     return df.select(*cols)
+
+
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's default parallelism when its input has fewer partitions.
+
+    A few large input files can give fewer splits than there are cores; a
+    round-robin repartition of the (still wide, not yet unpivoted) rows then
+    lets the expensive stages use every core.  Large inputs already have
+    more splits than cores and are left as they are, with no shuffle added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

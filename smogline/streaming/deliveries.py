@@ -72,14 +72,17 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.cache()
 
 
-def upsert_days(spark: SparkSession, table: str, updates: DataFrame, merge) -> None:
-    """Replace the ``day`` partitions of ``table`` touched by ``updates`` with ``merge(existing ∪ updates)``.
+def upsert_days(spark: SparkSession, table: str, updates: DataFrame, merge=None) -> None:
+    """Replace the ``day`` partitions of ``table`` touched by ``updates``.
 
-    ``merge`` reduces the union of the existing rows of those days and the
-    updates to the new content of the days; the result is materialized before
-    the overwrite, since it reads the partitions it replaces.
+    With ``merge``, a day's new content is ``merge(existing rows of the day ∪
+    updates)``, materialized before the overwrite since it reads the
+    partitions it replaces; without it, ``updates`` is the days' complete new
+    content.
     """
-    if table_committed(spark, table):
+    if merge is None:
+        content = updates
+    elif table_committed(spark, table):
         days = broadcast_if_small(updates.select("day").distinct(), 1_000_000)
         existing = spark.read.parquet(table).join(days, "day", "left_semi")
         content = merge(existing.unionByName(updates, allowMissingColumns=True))
@@ -121,7 +124,8 @@ def ingest_deliveries(spark: SparkSession, delta_path: str, pollutants: DataFram
         merged = spark.read.parquet(f"{out}/winners").join(
             broadcast_if_small(winners.select("day").distinct(), 1_000_000), "day", "left_semi"
         )
-        upsert_days(spark, f"{out}/readings", readings_of_winners(merged), lambda df: df)
+        # The winners of the touched days are complete, so their readings replace those days.
+        upsert_days(spark, f"{out}/readings", readings_of_winners(merged))
 
     writer = read_delivery_stream(spark, delta_path).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir
