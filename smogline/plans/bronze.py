@@ -232,7 +232,7 @@ bronze AS (
         {_FILL_SQL},
         r.codi_ine, r.codi_comarca, r.nom_comarca, r.magnitud,
         CAST(r.day AS TIMESTAMP) + to_hours(r.hour_slot % 24) AS data_hora,
-        r.valor, r.hour_slot, r.src_row
+        r.valor, r.hour_slot, r.src_row, r.nom_estacio IS NULL AS was_unnamed
     FROM readings r LEFT JOIN donors d ON r.codi_eoi = d.codi_eoi AND r.magnitud = d.magnitud
 )"""
 
@@ -259,3 +259,41 @@ def export_prefix(spark: SparkSession, data_dir: str, n_blocks: int = 99, block_
         F.col("_metadata.row_index").alias("src_row"),
     )
     return bronze_of(export).select(*BRONZE_COLUMNS)
+
+_LONG_SELECT = (
+    "codi_eoi, nom_estacio, data, magnitud, contaminant, unitats, tipus_estacio, area_urbana, codi_ine, municipi, "
+    "codi_comarca, nom_comarca, altitud, latitud, longitud"
+)
+HOURLY_LONG_SQL = f"""
+WITH src AS (SELECT * EXCLUDE (georeferencia) FROM aq_daily_export)
+SELECT {_LONG_SELECT}, substr(hour_col, 2, 2) || 'h' AS hora,
+       CASE WHEN isnan(valor) THEN NULL ELSE valor END AS valor
+FROM src UNPIVOT INCLUDE NULLS (valor FOR hour_col IN ({_HOURS_SQL}))"""
+
+TIMED_READINGS_SQL = f"""
+WITH src AS (SELECT * EXCLUDE (georeferencia) FROM aq_daily_export)
+SELECT {_LONG_SELECT.replace("data, ", "")},
+       CAST(strptime(data, '%d/%m/%Y') AS TIMESTAMP) + to_hours(CAST(substr(hour_col, 2, 2) AS INTEGER) % 24)
+           AS data_hora,
+       CASE WHEN isnan(valor) THEN NULL ELSE valor END AS valor
+FROM src UNPIVOT INCLUDE NULLS (valor FOR hour_col IN ({_HOURS_SQL}))"""
+
+INCOMPLETE_STATIONS_SQL = f"""WITH {BRONZE_CTE_SQL}
+SELECT codi_eoi, count(*) FILTER (WHERE nom_estacio IS NULL) AS n_unnamed,
+       count(*) FILTER (WHERE nom_estacio IS NOT NULL) AS n_named
+FROM readings WHERE codi_eoi IS NOT NULL GROUP BY 1 HAVING count(*) FILTER (WHERE nom_estacio IS NULL) > 0"""
+
+METADATA_DONORS_SQL = f"""WITH {BRONZE_CTE_SQL}
+SELECT d.codi_eoi, d.magnitud, {", ".join("d." + c for c in FILL_COLUMNS)}, r.n AS n_recipients
+FROM donors d JOIN (SELECT codi_eoi, magnitud, count(*) AS n FROM readings
+                    WHERE nom_estacio IS NULL AND codi_eoi IS NOT NULL AND magnitud IS NOT NULL GROUP BY 1, 2) r
+  ON d.codi_eoi = r.codi_eoi AND d.magnitud = r.magnitud"""
+
+IMPUTATION_AUDIT_SQL = f"""WITH {BRONZE_CTE_SQL}
+SELECT codi_eoi, magnitud, count(*) FILTER (WHERE was_unnamed) AS n_recipients,
+       count(*) FILTER (WHERE was_unnamed AND nom_estacio IS NOT NULL) AS n_filled,
+       count(*) FILTER (WHERE was_unnamed AND nom_estacio IS NULL) AS n_unfilled,
+       count(*) FILTER (WHERE nom_comarca IS NULL) AS n_no_county,
+       count(*) FILTER (WHERE latitud IS NULL OR longitud IS NULL) AS n_no_position
+FROM bronze WHERE codi_eoi IS NOT NULL AND magnitud IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) FILTER (WHERE was_unnamed) > 0"""

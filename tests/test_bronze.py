@@ -132,3 +132,22 @@ def test_bronze_does_not_depend_on_partitioning(spark, small):
 
 def test_hour_columns_cover_all_24(spark):
     assert len(HOUR_COLUMNS) == 24
+
+
+DERIVED = [
+    (bronze.hourly_long, bronze.HOURLY_LONG_SQL),
+    (bronze.timed_readings, bronze.TIMED_READINGS_SQL),
+    (bronze.incomplete_stations, bronze.INCOMPLETE_STATIONS_SQL),
+    (bronze.metadata_donors, bronze.METADATA_DONORS_SQL),
+    (bronze.imputation_audit, bronze.IMPUTATION_AUDIT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", DERIVED, ids=[q.__name__ for q, _ in DERIVED])
+def test_derived_tables_match_reference(spark, small, query, sql):
+    assert_same_rows(query(spark, small), sql, small)
+
+
+@pytest.mark.parametrize("query,sql", DERIVED[2:], ids=[q.__name__ for q, _ in DERIVED[2:]])
+def test_derived_tables_match_reference_on_odd_rows(spark, odd, query, sql):
+    assert_same_rows(query(spark, odd), sql, odd)
