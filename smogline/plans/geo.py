@@ -259,7 +259,7 @@ def neighbour_correlation(spark: SparkSession, data_dir: str, radius_km: float =
         F.col("id_a").alias("eoi_a"), F.col("id_b").alias("eoi_b")
     )
     h = hourly_values(spark, data_dir).select(*SERIES, "data_hora", "value")
-    a = h.join(broadcast_if_small(pairs, 10_000_000), h.codi_eoi == pairs.eoi_a).select(
+    a = h.join(broadcast_if_small(pairs, 1_000_000), h.codi_eoi == pairs.eoi_a).select(
         "eoi_a", "eoi_b", "magnitud", "data_hora", F.col("value").alias("x")
     )
     b = h.select(F.col("codi_eoi").alias("eoi_b"), "magnitud", "data_hora", F.col("value").alias("y"))
@@ -332,3 +332,41 @@ SELECT nom_comarca, count(*) AS n_stations, avg(latitud) AS centre_lat, avg(long
 FROM (SELECT *, row_number() OVER (PARTITION BY codi_eoi ORDER BY hour_slot, src_row) AS k
       FROM bronze WHERE codi_eoi IS NOT NULL)
 WHERE k = 1 AND nom_comarca IS NOT NULL GROUP BY 1""")
+
+def _with_catalog(body: str) -> str:
+    from smogline.plans.bronze import BRONZE_CTE_SQL
+
+    return f"""WITH {BRONZE_CTE_SQL},
+cat AS (SELECT codi_eoi, nom_comarca, latitud AS lat, longitud AS lon
+        FROM (SELECT *, row_number() OVER (PARTITION BY codi_eoi ORDER BY hour_slot, src_row) AS k
+              FROM bronze WHERE codi_eoi IS NOT NULL) WHERE k = 1)
+{body}"""
+
+
+GRID_CELL_MEANS_SQL = _with_catalog("""
+SELECT floor(c.lat * 10) / 10 AS cell_lat, floor(c.lon * 10) / 10 AS cell_lon, b.magnitud,
+       CAST(year(b.data_hora) AS INTEGER) AS year, avg(b.valor) AS mean_valor,
+       count(DISTINCT b.codi_eoi) AS n_stations, count(*) AS n_readings
+FROM bronze b JOIN cat c ON b.codi_eoi = c.codi_eoi
+WHERE b.magnitud IS NOT NULL AND c.lat IS NOT NULL AND c.lon IS NOT NULL
+GROUP BY 1, 2, 3, 4""")
+
+COUNTY_POLLUTANT_RANKING_SQL = _with_catalog("""
+SELECT magnitud, year, nom_comarca, county_mean, n_stations,
+       CAST(row_number() OVER (PARTITION BY magnitud, year ORDER BY county_mean DESC, nom_comarca) AS INTEGER) AS rank
+FROM (SELECT a.magnitud, a.year, c.nom_comarca, avg(a.mean_valor) AS county_mean, count(*) AS n_stations
+      FROM (SELECT codi_eoi, magnitud, CAST(year(data_hora) AS INTEGER) AS year, avg(valor) AS mean_valor
+            FROM bronze WHERE codi_eoi IS NOT NULL AND magnitud IS NOT NULL GROUP BY 1, 2, 3) a
+      JOIN cat c ON a.codi_eoi = c.codi_eoi WHERE c.nom_comarca IS NOT NULL
+      GROUP BY 1, 2, 3)""")
+
+# Great-circle distance on a sphere of radius 6,371 km, as in the Spark expression.
+_HAVERSINE_SQL = (
+    "2 * 6371.0 * asin(sqrt(least(greatest(pow(sin(radians(b.lat - a.lat) / 2), 2) + cos(radians(a.lat)) "
+    "* cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2), 0), 1)))"
+)
+STATIONS_WITHIN_RADIUS_SQL = _with_catalog(f"""
+SELECT a.codi_eoi AS eoi_a, b.codi_eoi AS eoi_b, {_HAVERSINE_SQL} AS distance_km
+FROM cat a JOIN cat b ON a.codi_eoi < b.codi_eoi
+WHERE a.lat IS NOT NULL AND a.lon IS NOT NULL AND b.lat IS NOT NULL AND b.lon IS NOT NULL
+  AND {_HAVERSINE_SQL} <= 10""")

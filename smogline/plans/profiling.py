@@ -123,7 +123,7 @@ def head_rows_missingness(spark: SparkSession, data_dir: str, n: int = 300_000)
     if total == 0:
         return spark.createDataFrame([], "null_columns string, n_rows bigint")
     full, rem = divmod(n, total)
-    w = w.join(broadcast_if_small(offsets, 10_000_000), "src_file").withColumn(
+    w = w.join(broadcast_if_small(offsets, 1_000_000), "src_file").withColumn(
         "_pos", F.col("_offset") + F.col("src_row")
     )
     selected = [

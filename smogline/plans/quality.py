@@ -373,3 +373,24 @@ SELECT codi_eoi, magnitud, day, count(*) AS n_rows,
            f"AND count(CASE WHEN {p} THEN 1 END) < count(*)))"
            for i, p in enumerate(_PRESENT, 1))}) AS conflicting
 FROM e WHERE day IS NOT NULL GROUP BY 1, 2, 3"""
+
+METADATA_CONFLICTS_SQL = """
+WITH e AS (SELECT *, CAST(try_strptime(data, '%d/%m/%Y') AS DATE) AS day FROM aq_daily_export
+           WHERE codi_eoi IS NOT NULL AND nom_estacio IS NOT NULL),
+l AS (""" + "\n      UNION ALL ".join(
+    f"SELECT codi_eoi, day, '{a}' AS attribute, CAST({a} AS VARCHAR) AS value FROM e WHERE {a} IS NOT NULL"
+    for a in METADATA_ATTRIBUTES
+) + """),
+v AS (SELECT codi_eoi, attribute, value, count(*) AS n_rows, min(day) AS first_day, max(day) AS last_day
+      FROM l GROUP BY 1, 2, 3)
+SELECT v.* FROM v JOIN (SELECT codi_eoi, attribute FROM v GROUP BY 1, 2 HAVING count(*) >= 2) k
+  USING (codi_eoi, attribute)"""
+
+_ALL_COLUMNS_SQL = ", ".join(EXPORT_COLUMNS)
+CONFLICTING_DUPLICATES_SQL = f"""
+WITH e AS (SELECT *, CAST(try_strptime(data, '%d/%m/%Y') AS DATE) AS day FROM aq_daily_export
+           WHERE codi_eoi IS NOT NULL AND magnitud IS NOT NULL AND data IS NOT NULL)
+SELECT codi_eoi, magnitud, day, count(*) AS n_rows, count(DISTINCT row({_ALL_COLUMNS_SQL})) AS n_distinct,
+       CAST({" + ".join(f"(count(DISTINCT coalesce(CAST(h{h:02d} AS VARCHAR), 'null')) > 1)::INTEGER" for h in range(1, 25))}
+            AS INTEGER) AS n_hours_differing
+FROM e WHERE day IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1"""

@@ -145,7 +145,7 @@ def expected_hours_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     y1 = F.least(F.col("_to"), F.make_date("year", F.lit(12), F.lit(31)))
     expected = years.select("codi_eoi", "magnitud", "year", "_from", "_to",
                             ((F.datediff(y1, y0) + 1) * 24).alias("expected_hours"))
-    windows = broadcast_if_small(expected.select("codi_eoi", "magnitud", "_from", "_to").distinct(), STATION_LIMIT * 20)
+    windows = broadcast_if_small(expected.select("codi_eoi", "magnitud", "_from", "_to").distinct(), STATION_LIMIT)
     h = hourly_values(spark, data_dir).select("codi_eoi", "magnitud", "data_hora").withColumn(
         "_day", F.to_date("data_hora")
     )

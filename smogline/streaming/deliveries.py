@@ -88,7 +88,8 @@ def upsert_days(spark: SparkSession, table: str, updates: DataFrame, merge=None)
         content = merge(existing.unionByName(updates, allowMissingColumns=True))
     else:
         content = merge(updates)
-    content = _materialize(content)
+    # One writer per touched day keeps one file per day partition per upsert.
+    content = _materialize(content.repartition("day"))
     (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
      .parquet(table))
     _mark_committed(spark, table)

@@ -116,3 +116,9 @@ def test_components_equal_union_find(spark, small):
         label[root] = min(label.get(root, math.inf), i)
     got = {r.codi_eoi: r.component_id for r in geo.proximity_components(spark, small, radius).collect()}
     assert got == {i: label[comp[i]] for i in ids}
+
+
+@pytest.mark.parametrize("name", ["grid_cell_means", "county_pollutant_ranking", "stations_within_radius"])
+def test_matches_reference(spark, small, name):
+    sql = getattr(geo, f"{name.upper()}_SQL")
+    assert_same_rows(getattr(geo, name)(spark, small), sql, small)

@@ -78,3 +78,9 @@ def test_validation_quarantines_rejected_rows(spark, tmp_path):
     q = spark.read.parquet(str(tmp_path / "q"))
     assert q.count() == 3
     assert sorted(x for r in q.collect() for x in r.failed_checks) == ["bad_date", "null_station", "unknown_pollutant"]
+
+
+@pytest.mark.parametrize("name", ["metadata_conflicts", "conflicting_duplicates"])
+def test_export_checks_match_reference(spark, small, odd, name):
+    for d in (small, odd):
+        assert_same_rows(getattr(Q, name)(spark, d), getattr(Q, f"{name.upper()}_SQL"), d)
