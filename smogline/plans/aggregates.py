@@ -342,7 +342,7 @@ def unit_normalized_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# DuckDB reference statements over views named like the tables; each states
+# DuckDB statements over views named like the tables; each states
 # what its query returns, for comparison in tests.
 def _with_bronze(body: str) -> str:
     from smogline.plans.bronze import BRONZE_CTE_SQL

@@ -200,7 +200,7 @@ __all__ = [
 
 
 # DuckDB statement of the bronze table, with its order columns, over a view
-# named aq_daily_export; other reference statements build on it.  Row order
+# named aq_daily_export; the other DuckDB statements build on it.  Row order
 # inside the single export file is taken from the scan's insertion order.
 _HOURS_SQL = ", ".join(HOUR_COLUMNS)
 _FILL_SQL = ",\n        ".join(

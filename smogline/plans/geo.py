@@ -311,7 +311,7 @@ def pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(out, "codi_eoi bigint, mag_a bigint, mag_b bigint, n_hours bigint, correlation double")
 
 
-# DuckDB reference statements over views named like the tables.
+# DuckDB statements over views named like the tables.
 def _with_bronze(body: str) -> str:
     from smogline.plans.bronze import BRONZE_CTE_SQL
 

@@ -302,7 +302,7 @@ def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                            quarantine)
 
 
-# DuckDB reference statements over views named like the tables.
+# DuckDB statements over views named like the tables.
 def _with_series(body: str) -> str:
     from smogline.plans.bronze import BRONZE_CTE_SQL
 

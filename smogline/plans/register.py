@@ -164,7 +164,7 @@ def expected_hours_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# DuckDB reference statement over a view named like the export table.
+# DuckDB statement over a view named like the export table.
 STATION_TYPE_HISTORY_SQL = """
 WITH d AS (SELECT codi_eoi, day, min(tipus_estacio) AS t
            FROM (SELECT codi_eoi, tipus_estacio, CAST(try_strptime(data, '%d/%m/%Y') AS DATE) AS day

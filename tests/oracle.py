@@ -1,4 +1,4 @@
-"""Helpers that run a DuckDB reference statement over the same Parquet tables
+"""Helpers that run a DuckDB statement over the same Parquet tables
 and compare its rows with a Spark result, ignoring row order."""
 
 from __future__ import annotations
@@ -46,18 +46,25 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
-def assert_same_rows(spark_df, sql: str, data_dir: str, *, digits: int = 6) -> int:
-    """Assert the Spark DataFrame and the DuckDB statement give the same multiset of rows."""
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(spark_df, sql: str, data_dir: str, *, digits: int = 4) -> int:
+    """Assert the Spark DataFrame and the DuckDB statement give the same multiset of rows.
+
+    Rows are paired after sorting on values with floats rounded to ``digits``;
+    paired floats must then agree to a relative 1e-9.
+    """
     cols, expected = duck_rows(sql, data_dir)
     got = spark_df.select(*cols).collect()
-    exp_n = sorted((tuple(_norm(v, digits) for v in r) for r in expected), key=_key)
-    got_n = sorted((tuple(_norm(v, digits) for v in r) for r in got), key=_key)
+    exp_n = sorted((tuple(_norm(v, 15) for v in r) for r in expected), key=lambda r: _key(_norm(r, digits)))
+    got_n = sorted((tuple(_norm(v, 15) for v in r) for r in got), key=lambda r: _key(_norm(r, digits)))
     assert len(got_n) == len(exp_n), f"row counts differ: spark {len(got_n)} duckdb {len(exp_n)}"
     for g, e in zip(got_n, exp_n):
-        if g != e:
-            close = all(
-                (isinstance(a, float) and isinstance(b, float) and abs(a - b) <= 1e-6 * max(1.0, abs(b))) or a == b
-                for a, b in zip(g, e)
-            )
-            assert close, f"first differing row:\n spark  {g}\n duckdb {e}"
+        assert _close(g, e), f"first differing row:\n spark  {g}\n duckdb {e}"
     return len(got_n)

@@ -1,4 +1,4 @@
-"""Aggregates against their DuckDB reference statements on the shared tables."""
+"""Aggregates against their DuckDB statements on the shared tables."""
 
 import pytest
 
@@ -24,12 +24,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference(spark, small, query, sql):
+def test_matches_sql(spark, small, query, sql):
     assert_same_rows(query(spark, small), sql, small)
 
 
 @pytest.mark.parametrize("query,sql", CASES[:6], ids=[q.__name__ for q, _ in CASES[:6]])
-def test_matches_reference_on_odd_rows(spark, odd, query, sql):
+def test_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), sql, odd)
 
 

@@ -113,11 +113,11 @@ def test_unpivot_gives_24_rows_per_export_row(spark, small):
     }
 
 
-def test_bronze_matches_reference_statement(spark, small):
+def test_bronze_matches_sql(spark, small):
     assert assert_same_rows(bronze.bronze_build(spark, small), bronze.BRONZE_SQL, small) > 0
 
 
-def test_bronze_matches_reference_statement_on_odd_rows(spark, odd):
+def test_bronze_matches_sql_on_odd_rows(spark, odd):
     assert assert_same_rows(bronze.bronze_build(spark, odd), bronze.BRONZE_SQL, odd) > 0
 
 
@@ -144,10 +144,10 @@ DERIVED = [
 
 
 @pytest.mark.parametrize("query,sql", DERIVED, ids=[q.__name__ for q, _ in DERIVED])
-def test_derived_tables_match_reference(spark, small, query, sql):
+def test_derived_tables_match_sql(spark, small, query, sql):
     assert_same_rows(query(spark, small), sql, small)
 
 
 @pytest.mark.parametrize("query,sql", DERIVED[2:], ids=[q.__name__ for q, _ in DERIVED[2:]])
-def test_derived_tables_match_reference_on_odd_rows(spark, odd, query, sql):
+def test_derived_tables_match_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), sql, odd)

@@ -117,7 +117,7 @@ def test_stream_daily_means_equal_batch_rule(spark, small):
                 best.select("codi_eoi", "magnitud", "day", "batch_id"))
 
 
-def test_lateness_matches_reference(spark, small):
+def test_lateness_matches_sql(spark, small):
     from oracle import assert_same_rows
 
     assert_same_rows(D.delivery_lateness(spark, small), D.DELIVERY_LATENESS_SQL, small)

@@ -15,15 +15,15 @@ from smogline.functions.geo import haversine_km
 from smogline.plans import geo
 
 
-def test_catalog_matches_reference(spark, small):
+def test_catalog_matches_sql(spark, small):
     assert_same_rows(geo.station_catalog(spark, small), geo.STATION_CATALOG_SQL, small)
 
 
-def test_catalog_matches_reference_on_odd_rows(spark, odd):
+def test_catalog_matches_sql_on_odd_rows(spark, odd):
     assert_same_rows(geo.station_catalog(spark, odd), geo.STATION_CATALOG_SQL, odd)
 
 
-def test_county_report_matches_reference(spark, small):
+def test_county_report_matches_sql(spark, small):
     assert_same_rows(geo.county_report(spark, small), geo.COUNTY_REPORT_SQL, small)
 
 
@@ -119,6 +119,6 @@ def test_components_equal_union_find(spark, small):
 
 
 @pytest.mark.parametrize("name", ["grid_cell_means", "county_pollutant_ranking", "stations_within_radius"])
-def test_matches_reference(spark, small, name):
+def test_matches_sql(spark, small, name):
     sql = getattr(geo, f"{name.upper()}_SQL")
     assert_same_rows(getattr(geo, name)(spark, small), sql, small)

@@ -1,4 +1,4 @@
-"""Data-quality queries against DuckDB reference statements, and properties."""
+"""Data-quality queries against DuckDB statements, and properties."""
 
 import pytest
 
@@ -21,12 +21,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference(spark, small, query, sql):
+def test_matches_sql(spark, small, query, sql):
     assert_same_rows(query(spark, small), sql, small)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_on_odd_rows(spark, odd, query, sql):
+def test_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), sql, odd)
 
 
@@ -81,6 +81,6 @@ def test_validation_quarantines_rejected_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["metadata_conflicts", "conflicting_duplicates"])
-def test_export_checks_match_reference(spark, small, odd, name):
+def test_export_checks_match_sql(spark, small, odd, name):
     for d in (small, odd):
         assert_same_rows(getattr(Q, name)(spark, d), getattr(Q, f"{name.upper()}_SQL"), d)
