@@ -80,16 +80,20 @@ def upsert_days(spark: SparkSession, table: str, updates: DataFrame, merge=None)
     partitions it replaces; without it, ``updates`` is the days' complete new
     content.
     """
+    reads_target = False
     if merge is None:
         content = updates
     elif table_committed(spark, table):
         days = broadcast_if_small(updates.select("day").distinct(), 1_000_000)
         existing = spark.read.parquet(table).join(days, "day", "left_semi")
         content = merge(existing.unionByName(updates, allowMissingColumns=True))
+        reads_target = True
     else:
         content = merge(updates)
     # One writer per touched day keeps one file per day partition per upsert.
-    content = _materialize(content.repartition("day"))
+    content = content.repartition("day")
+    if reads_target:
+        content = _materialize(content)
     (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
      .parquet(table))
     _mark_committed(spark, table)
@@ -116,17 +120,22 @@ def ingest_deliveries(spark: SparkSession, delta_path: str, pollutants: DataFram
     out = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        valid, invalid = _valid_rows(batch, pollutants)
-        invalid.write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
-        winners = pick_winners(valid)
-        if winners.limit(1).count() == 0:
-            return
-        upsert_days(spark, f"{out}/winners", winners, pick_winners)
-        merged = spark.read.parquet(f"{out}/winners").join(
-            broadcast_if_small(winners.select("day").distinct(), 1_000_000), "day", "left_semi"
-        )
-        # The winners of the touched days are complete, so their readings replace those days.
-        upsert_days(spark, f"{out}/readings", readings_of_winners(merged))
+        batch = batch.persist()
+        try:
+            valid, invalid = _valid_rows(batch, pollutants)
+            invalid.write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
+            winners = pick_winners(valid).persist()
+            if winners.limit(1).count() == 0:
+                return
+            upsert_days(spark, f"{out}/winners", winners, pick_winners)
+            merged = spark.read.parquet(f"{out}/winners").join(
+                broadcast_if_small(winners.select("day").distinct(), 1_000_000), "day", "left_semi"
+            )
+            # The winners of the touched days are complete, so their readings replace those days.
+            upsert_days(spark, f"{out}/readings", readings_of_winners(merged))
+            winners.unpersist()
+        finally:
+            batch.unpersist()
 
     writer = read_delivery_stream(spark, delta_path).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir
