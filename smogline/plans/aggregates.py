@@ -448,3 +448,11 @@ SELECT b.codi_eoi, b.magnitud, b.data_hora, b.valor, b.valor * p.factor_ugm3 AS
        coalesce(replace(trim(b.unitats), 'μ', 'µ') IS DISTINCT FROM p.unitats AND b.unitats IS NOT NULL, false)
            AS unit_mismatch
 FROM bronze b JOIN aq_pollutants p ON b.magnitud = p.magnitud""")
+
+# The pollutant list's codes, which name the pivot's count columns.
+POLLUTANT_CODES = [1, 6, 7, 8, 9, 10, 12, 14, 20, 22, 35, 38]
+STATION_POLLUTANT_PIVOT_SQL = _with_bronze(f"""
+SELECT codi_eoi, {", ".join(f"count(*) FILTER (WHERE magnitud = {c}) AS m{c}" for c in POLLUTANT_CODES)},
+       count(*) FILTER (WHERE magnitud IS NULL OR magnitud NOT IN (SELECT magnitud FROM aq_pollutants)) AS n_other,
+       count(*) AS n_total
+FROM bronze WHERE codi_eoi IS NOT NULL GROUP BY 1""")

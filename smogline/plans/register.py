@@ -178,3 +178,63 @@ g AS (SELECT codi_eoi, run, min(day) AS valid_from, max(day) AS valid_to, min(t)
 SELECT codi_eoi, valid_from, valid_to, tipus_estacio, n_days,
        run = max(run) OVER (PARTITION BY codi_eoi) AS is_current
 FROM g"""
+
+_LATEST = ", ".join(
+    f"arg_min_null(CAST({c} AS VARCHAR), (-(day - DATE '1970-01-01'), {c} IS NULL, CAST({c} AS VARCHAR))) AS x_{c}"
+    for c in RECONCILED
+)
+_MISMATCH = ", ".join(
+    f"CASE WHEN x.x_{c} IS NULL OR x.x_{c} IS DISTINCT FROM CAST(r.{c} AS VARCHAR) THEN '{c}' END" for c in RECONCILED
+)
+REGISTER_RECONCILIATION_SQL = f"""
+WITH e AS (SELECT *, CAST(try_strptime(data, '%d/%m/%Y') AS DATE) AS day FROM aq_daily_export
+           WHERE codi_eoi IS NOT NULL),
+ex AS (SELECT codi_eoi, min(day) AS first_day, max(day) AS last_day FROM e GROUP BY 1),
+x AS (SELECT codi_eoi, {_LATEST} FROM e WHERE nom_estacio IS NOT NULL AND day IS NOT NULL GROUP BY 1),
+o AS (SELECT e.codi_eoi, count(*) FILTER (WHERE e.day < r.data_alta OR e.day > r.data_baixa) AS n
+      FROM e JOIN aq_stations r ON e.codi_eoi = r.codi_eoi WHERE e.day IS NOT NULL GROUP BY 1)
+SELECT coalesce(ex.codi_eoi, r.codi_eoi) AS codi_eoi, ex.codi_eoi IS NOT NULL AS in_export,
+       r.codi_eoi IS NOT NULL AS in_register,
+       CASE WHEN ex.codi_eoi IS NOT NULL AND r.codi_eoi IS NOT NULL THEN concat_ws(',', {_MISMATCH}) END AS mismatches,
+       CASE WHEN ex.codi_eoi IS NOT NULL AND r.codi_eoi IS NOT NULL THEN coalesce(o.n, 0) END AS n_outside,
+       ex.first_day, ex.last_day
+FROM ex FULL JOIN aq_stations r ON ex.codi_eoi = r.codi_eoi
+LEFT JOIN x ON x.codi_eoi = ex.codi_eoi LEFT JOIN o ON o.codi_eoi = ex.codi_eoi"""
+
+
+def _with_bronze(body: str) -> str:
+    from smogline.plans.bronze import BRONZE_CTE_SQL
+
+    return f"WITH {BRONZE_CTE_SQL},\n{body}"
+
+
+EXPECTED_HOURS_COVERAGE_SQL = _with_bronze("""
+span AS (SELECT min(CAST(try_strptime(data, '%d/%m/%Y') AS DATE)) AS s,
+                max(CAST(try_strptime(data, '%d/%m/%Y') AS DATE)) AS t FROM aq_daily_export),
+reg AS (SELECT * FROM (
+          SELECT codi_eoi, unnest(list_distinct(magnituds)) AS magnitud, greatest(data_alta, span.s) AS f,
+                 least(coalesce(data_baixa, span.t), span.t) AS t
+          FROM aq_stations, span) WHERE f <= t AND magnitud IS NOT NULL),
+yrs AS (SELECT reg.*, unnest(generate_series(year(f), year(t))) AS year FROM reg),
+ex AS (SELECT codi_eoi, magnitud, year,
+              24 * (datediff('day', greatest(f, make_date(CAST(year AS BIGINT), 1, 1)),
+                             least(t, make_date(CAST(year AS BIGINT), 12, 31))) + 1) AS expected_hours FROM yrs),
+pres AS (SELECT b.codi_eoi, b.magnitud, year(b.data_hora) AS year, count(DISTINCT b.data_hora) AS n
+         FROM bronze b JOIN reg ON b.codi_eoi = reg.codi_eoi AND b.magnitud = reg.magnitud
+         WHERE CAST(b.data_hora AS DATE) BETWEEN reg.f AND reg.t GROUP BY 1, 2, 3)
+SELECT ex.codi_eoi, ex.magnitud, CAST(ex.year AS INTEGER) AS year, ex.expected_hours,
+       coalesce(pres.n, 0) AS present_hours, coalesce(pres.n, 0) / ex.expected_hours AS coverage
+FROM ex LEFT JOIN pres ON ex.codi_eoi = pres.codi_eoi AND ex.magnitud = pres.magnitud AND ex.year = pres.year""")
+
+READINGS_WITH_STATION_ASOF_SQL = _with_bronze("""
+hist AS (SELECT codi_eoi, day AS valid_from, t AS tipus_estacio
+         FROM (SELECT *, lag(t) OVER (PARTITION BY codi_eoi ORDER BY day) AS pt
+               FROM (SELECT codi_eoi, day, min(tipus_estacio) AS t
+                     FROM (SELECT codi_eoi, tipus_estacio, CAST(try_strptime(data, '%d/%m/%Y') AS DATE) AS day
+                           FROM aq_daily_export WHERE codi_eoi IS NOT NULL AND tipus_estacio IS NOT NULL)
+                     WHERE day IS NOT NULL GROUP BY 1, 2))
+         WHERE pt IS NULL OR pt <> t),
+rb AS (SELECT *, CAST(data_hora AS DATE) AS d FROM bronze WHERE codi_eoi IS NOT NULL)
+SELECT rb.codi_eoi, rb.magnitud, rb.data_hora, rb.valor, h.tipus_estacio AS type_asof, s.tipus_estacio AS type_register
+FROM rb ASOF LEFT JOIN hist h ON rb.codi_eoi = h.codi_eoi AND rb.d >= h.valid_from
+LEFT JOIN aq_stations s ON rb.codi_eoi = s.codi_eoi""")
