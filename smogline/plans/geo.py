@@ -315,7 +315,7 @@ def pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_bronze(body: str) -> str:
     from smogline.plans.bronze import BRONZE_CTE_SQL
 
-    return f"WITH {BRONZE_CTE_SQL}\n{body}"
+    return f"WITH {BRONZE_CTE_SQL}{body if body.startswith(',') else chr(10) + body}"
 
 
 STATION_CATALOG_SQL = _with_bronze("""
@@ -336,11 +336,11 @@ WHERE k = 1 AND nom_comarca IS NOT NULL GROUP BY 1""")
 def _with_catalog(body: str) -> str:
     from smogline.plans.bronze import BRONZE_CTE_SQL
 
+    sep = "" if body.startswith(",") else "\n"
     return f"""WITH {BRONZE_CTE_SQL},
 cat AS (SELECT codi_eoi, nom_comarca, latitud AS lat, longitud AS lon
         FROM (SELECT *, row_number() OVER (PARTITION BY codi_eoi ORDER BY hour_slot, src_row) AS k
-              FROM bronze WHERE codi_eoi IS NOT NULL) WHERE k = 1)
-{body}"""
+              FROM bronze WHERE codi_eoi IS NOT NULL) WHERE k = 1){sep}{body}"""
 
 
 GRID_CELL_MEANS_SQL = _with_catalog("""
@@ -370,3 +370,29 @@ SELECT a.codi_eoi AS eoi_a, b.codi_eoi AS eoi_b, {_HAVERSINE_SQL} AS distance_km
 FROM cat a JOIN cat b ON a.codi_eoi < b.codi_eoi
 WHERE a.lat IS NOT NULL AND a.lon IS NOT NULL AND b.lat IS NOT NULL AND b.lon IS NOT NULL
   AND {_HAVERSINE_SQL} <= 10""")
+
+COUNTY_STATION_MARKERS_SQL = _with_catalog(""",
+firsts AS (SELECT codi_eoi, nom_estacio, nom_comarca, latitud AS lat, longitud AS lon
+         FROM (SELECT *, row_number() OVER (PARTITION BY codi_eoi ORDER BY hour_slot, src_row) AS k
+               FROM bronze WHERE codi_eoi IS NOT NULL) WHERE k = 1),
+top AS (SELECT nom_comarca AS c FROM firsts WHERE nom_comarca IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT codi_eoi, nom_estacio, lat, lon FROM firsts, top WHERE nom_comarca = top.c""")
+
+NEAREST_STATIONS_SQL = _with_catalog(f"""
+SELECT codi_eoi, CAST(rank AS INTEGER) AS rank, neighbour_eoi, distance_km FROM (
+  SELECT a.codi_eoi, b.codi_eoi AS neighbour_eoi, {_HAVERSINE_SQL} AS distance_km,
+         row_number() OVER (PARTITION BY a.codi_eoi ORDER BY {_HAVERSINE_SQL}, b.codi_eoi) AS rank
+  FROM cat a JOIN cat b ON a.codi_eoi <> b.codi_eoi
+  WHERE a.lat IS NOT NULL AND a.lon IS NOT NULL AND b.lat IS NOT NULL AND b.lon IS NOT NULL)
+WHERE rank <= 3""")
+
+GEO_BRONZE_BUILD_SQL = _with_bronze("""
+SELECT codi_eoi, nom_estacio, codi_ine, municipi, codi_comarca, nom_comarca, tipus_estacio, area_urbana, altitud,
+       magnitud, contaminant, unitats, data_hora, valor,
+       struct_pack(x := longitud, y := latitud, srid := CAST(4326 AS INTEGER)) AS geometry
+FROM bronze""")
+
+GEO_SERIES_LOOKUP_SQL = _with_bronze(""",
+top AS (SELECT nom_estacio AS s, contaminant AS p FROM bronze WHERE nom_estacio IS NOT NULL AND contaminant IS NOT NULL
+        GROUP BY 1, 2 ORDER BY count(*) DESC, 1, 2 LIMIT 1)
+SELECT data_hora, valor FROM bronze, top WHERE nom_estacio = top.s AND contaminant = top.p""")

@@ -67,3 +67,10 @@ def first_blocks(df: DataFrame, n_blocks: int = 99, block_bytes: int = 50 * 1024
     Every split is still scheduled; the filter empties the later ones.
     """
     return df.where(F.col("_metadata.file_block_start") < F.lit(n_blocks * block_bytes))
+
+
+# DuckDB statement of the ingested table: the stored export with NaN read as null.
+EXPORT_CSV_INGEST_SQL = "SELECT * REPLACE (" + ", ".join(
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+    for c in EXPORT_COLUMNS if isinstance(EXPORT_SCHEMA[c].dataType, T.DoubleType)
+) + ") FROM aq_daily_export"

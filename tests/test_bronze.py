@@ -151,3 +151,37 @@ def test_derived_tables_match_sql(spark, small, query, sql):
 @pytest.mark.parametrize("query,sql", DERIVED[2:], ids=[q.__name__ for q, _ in DERIVED[2:]])
 def test_derived_tables_match_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), sql, odd)
+
+
+def test_csv_ingest_equals_export(spark, small, tmp_path):
+    from smogline.schema import EXPORT_COLUMNS, SOURCE_TO_STORED
+    from smogline.sources.csv_export import EXPORT_CSV_INGEST_SQL, read_export_csv
+
+    stored_to_source = {v: k for k, v in SOURCE_TO_STORED.items()}
+    export = spark.read.parquet(f"{small}/aq_daily_export.parquet")
+    # Columns in reverse order: binding is by header name.
+    export.select(*[F.col(c).alias(stored_to_source[c]) for c in reversed(EXPORT_COLUMNS)]).write.option(
+        "header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(str(tmp_path / "csv"))
+    assert_same_rows(read_export_csv(spark, str(tmp_path / "csv")), EXPORT_CSV_INGEST_SQL, small)
+
+
+def test_csv_ingest_rejects_bad_tokens_and_headers(spark, tmp_path):
+    from smogline.schema import SOURCE_HEADER
+    from smogline.sources.csv_export import read_export_csv
+
+    row = ["1", "A", "01/01/2024", "8"] + [""] * 8 + ["NA", "NaN", "2.5"] + [""] * 21 + ["0", "41.1", "2.1", ""]
+    good = tmp_path / "good.csv"
+    good.write_text(",".join(SOURCE_HEADER) + "\n" + ",".join(row) + "\n", encoding="utf-8")
+    r = read_export_csv(spark, str(good)).collect()[0]
+    assert r.h01 is None and r.h02 is None and r.h03 == 2.5
+    bad = tmp_path / "bad.csv"
+    bad_row = list(row)
+    bad_row[14] = "n/d"
+    bad.write_text(",".join(SOURCE_HEADER) + "\n" + ",".join(bad_row) + "\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        read_export_csv(spark, str(bad)).collect()
+    wrong = tmp_path / "wrong.csv"
+    wrong.write_text(",".join(SOURCE_HEADER[:-1] + ["Extra"]) + "\n" + ",".join(row) + "\n", encoding="utf-8")
+    with pytest.raises(ValueError):
+        read_export_csv(spark, str(wrong))

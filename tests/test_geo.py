@@ -122,3 +122,9 @@ def test_components_equal_union_find(spark, small):
 def test_matches_sql(spark, small, name):
     sql = getattr(geo, f"{name.upper()}_SQL")
     assert_same_rows(getattr(geo, name)(spark, small), sql, small)
+
+
+@pytest.mark.parametrize("name", ["county_station_markers", "nearest_stations", "geo_bronze_build", "geo_series_lookup"])
+def test_more_match_sql(spark, small, name):
+    sql = getattr(geo, f"{name.upper()}_SQL")
+    assert_same_rows(getattr(geo, name)(spark, small), sql, small)
