@@ -396,3 +396,24 @@ GEO_SERIES_LOOKUP_SQL = _with_bronze(""",
 top AS (SELECT nom_estacio AS s, contaminant AS p FROM bronze WHERE nom_estacio IS NOT NULL AND contaminant IS NOT NULL
         GROUP BY 1, 2 ORDER BY count(*) DESC, 1, 2 LIMIT 1)
 SELECT data_hora, valor FROM bronze, top WHERE nom_estacio = top.s AND contaminant = top.p""")
+
+_HOURLY_CTE = """,
+hv AS (SELECT codi_eoi, magnitud, data_hora, avg(valor) AS v FROM bronze
+       WHERE codi_eoi IS NOT NULL AND magnitud IS NOT NULL GROUP BY 1, 2, 3)"""
+_PEARSON_SQL = (
+    "CASE WHEN count(*) >= 3 AND var_samp(a.v) > 0 AND var_samp(b.v) > 0 "
+    "THEN covar_samp(a.v, b.v) / sqrt(var_samp(a.v) * var_samp(b.v)) END"
+)
+POLLUTANT_CORRELATION_SQL = _with_bronze(_HOURLY_CTE + f"""
+SELECT a.codi_eoi, a.magnitud AS mag_a, b.magnitud AS mag_b, count(*) AS n_hours, {_PEARSON_SQL} AS correlation
+FROM hv a JOIN hv b ON a.codi_eoi = b.codi_eoi AND a.data_hora = b.data_hora AND a.magnitud < b.magnitud
+GROUP BY 1, 2, 3""")
+
+NEIGHBOUR_CORRELATION_SQL = _with_catalog(_HOURLY_CTE + f""",
+pairs AS (SELECT a.codi_eoi AS eoi_a, b.codi_eoi AS eoi_b FROM cat a JOIN cat b ON a.codi_eoi < b.codi_eoi
+          WHERE a.lat IS NOT NULL AND a.lon IS NOT NULL AND b.lat IS NOT NULL AND b.lon IS NOT NULL
+            AND {_HAVERSINE_SQL} <= 10)
+SELECT p.eoi_a, p.eoi_b, a.magnitud, count(*) AS n_hours, {_PEARSON_SQL} AS correlation
+FROM pairs p JOIN hv a ON a.codi_eoi = p.eoi_a
+JOIN hv b ON b.codi_eoi = p.eoi_b AND b.magnitud = a.magnitud AND b.data_hora = a.data_hora
+GROUP BY 1, 2, 3""")

@@ -141,3 +141,49 @@ def head_rows_missingness(spark: SparkSession, data_dir: str, n: int = 300_000)
     )).alias("r")).select("r.*").where(F.col("n") > 0)
     out = long.groupBy("null_columns").agg(F.sum("n").alias("n_rows"))
     return conform(out, "null_columns string, n_rows bigint")
+
+
+# DuckDB statements over a view named like the export table.
+_HOURS_SQL = ", ".join(HOUR_COLUMNS)
+_TIMED_CTE_SQL = f"""
+src AS (SELECT * EXCLUDE (georeferencia), row_number() OVER () - 1 AS src_row FROM aq_daily_export),
+t AS (SELECT *, CAST(substr(hour_col, 2, 2) AS INTEGER) AS hour_slot FROM src
+      UNPIVOT INCLUDE NULLS (valor FOR hour_col IN ({_HOURS_SQL}))),
+p AS (SELECT *, concat_ws(',', {", ".join(
+    f"CASE WHEN {c} IS NULL{' OR isnan(' + c + ')' if c in _DOUBLES else ''} THEN '{c}' END" for c in TIMED_ATTRIBUTES
+)}, CASE WHEN valor IS NULL OR isnan(valor) THEN 'valor' END) AS null_columns FROM t)"""
+
+MISSINGNESS_PATTERNS_SQL = f"""WITH {_TIMED_CTE_SQL}
+SELECT 'all' AS scope, null_columns, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share
+FROM p GROUP BY 2
+UNION ALL
+SELECT 'named' AS scope, null_columns, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share
+FROM p WHERE nom_estacio IS NOT NULL GROUP BY 2"""
+
+HEAD_ROWS_MISSINGNESS_SQL = f"""WITH {_TIMED_CTE_SQL}
+SELECT null_columns, count(*) AS n_rows
+FROM (SELECT null_columns FROM p ORDER BY hour_slot, src_row LIMIT 300000) GROUP BY 1"""
+
+MISSINGNESS_RATES_BY_MONTH_SQL = f"""WITH {_TIMED_CTE_SQL},
+m AS (SELECT *, CAST(date_trunc('month', strptime(data, '%d/%m/%Y')) AS DATE) AS month FROM p)
+""" + "\nUNION ALL\n".join(
+    f"SELECT month, '{c}' AS column_name, avg(CASE WHEN {c} IS NULL"
+    f"{' OR isnan(' + c + ')' if c in _DOUBLES or c == 'valor' else ''} THEN 1.0 ELSE 0.0 END) AS null_share, "
+    f"count(*) AS n_rows FROM m GROUP BY 1"
+    for c in TIMED_ATTRIBUTES + ["valor"]
+)
+
+
+def _schema_profile_sql() -> str:
+    from smogline.schema import EXPORT_SCHEMA
+
+    parts = []
+    for i, f in enumerate(EXPORT_SCHEMA.fields):
+        present = f"count(*) FILTER (WHERE NOT isnan({f.name}))" if isinstance(f.dataType, T.DoubleType) \
+            else f"count({f.name})"
+        parts.append(f"SELECT {i} AS position, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+                     f"{present} AS non_null, count(*) AS n_rows FROM aq_daily_export")
+    return "\nUNION ALL\n".join(parts)
+
+
+SCHEMA_PROFILE_SQL = _schema_profile_sql()

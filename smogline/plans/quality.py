@@ -394,3 +394,29 @@ SELECT codi_eoi, magnitud, day, count(*) AS n_rows, count(DISTINCT row({_ALL_COL
        CAST({" + ".join(f"(count(DISTINCT coalesce(CAST(h{h:02d} AS VARCHAR), 'null')) > 1)::INTEGER" for h in range(1, 25))}
             AS INTEGER) AS n_hours_differing
 FROM e WHERE day IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1"""
+
+ROLLING_ZSCORE_ANOMALIES_SQL = _with_series("""
+SELECT codi_eoi, magnitud, data_hora, v AS valor, m AS window_mean, s AS window_std, (v - m) / s AS z
+FROM (SELECT *, count(v) OVER w AS n, avg(v) OVER w AS m, stddev_samp(v) OVER w AS s FROM hv
+      WINDOW w AS (PARTITION BY codi_eoi, magnitud ORDER BY h RANGE BETWEEN 720 PRECEDING AND 1 PRECEDING))
+WHERE n >= 168 AND s > 0 AND abs((v - m) / s) > 4""")
+
+_CHECK_MISSING = " AND ".join(f"(h{h:02d} IS NULL OR isnan(h{h:02d}))" for h in range(1, 25))
+_CHECK_NAN = " OR ".join(f"coalesce(isnan(h{h:02d}), false)" for h in range(1, 25))
+EXPORT_VALIDATION_SQL = f"""
+WITH e AS (SELECT *, CAST(try_strptime(trim(data), '%d/%m/%Y') AS DATE) AS day FROM aq_daily_export),
+codes AS (SELECT DISTINCT magnitud FROM aq_pollutants),
+keyed AS (SELECT codi_eoi, magnitud, day, count(*) AS n, count(DISTINCT row({_ALL_COLUMNS_SQL})) AS variants
+          FROM e WHERE day IS NOT NULL AND codi_eoi IS NOT NULL AND magnitud IS NOT NULL GROUP BY 1, 2, 3)
+SELECT * FROM (VALUES
+  ('bad_date', (SELECT count(*) FROM e WHERE day IS NULL)),
+  ('null_station', (SELECT count(*) FROM e WHERE codi_eoi IS NULL)),
+  ('null_pollutant', (SELECT count(*) FROM e WHERE magnitud IS NULL)),
+  ('unknown_pollutant', (SELECT count(*) FROM e WHERE magnitud IS NOT NULL AND magnitud NOT IN (SELECT magnitud FROM codes))),
+  ('exact_repeat', (SELECT count(*) - count(DISTINCT row({_ALL_COLUMNS_SQL})) FROM e)),
+  ('key_conflict', (SELECT coalesce(sum(n), 0) FROM keyed WHERE variants >= 2)),
+  ('unnamed', (SELECT count(*) FROM e WHERE nom_estacio IS NULL)),
+  ('zero_position', (SELECT count(*) FROM e WHERE latitud = 0 OR longitud = 0)),
+  ('nan_reading', (SELECT count(*) FROM e WHERE {_CHECK_NAN})),
+  ('no_reading', (SELECT count(*) FROM e WHERE {_CHECK_MISSING}))
+) AS t("check", n_rows)"""

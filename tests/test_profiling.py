@@ -50,3 +50,9 @@ def test_schema_profile_lists_every_column(spark, small):
     rows = P.schema_profile(spark, small).orderBy("position").collect()
     assert [r.column_name for r in rows][:3] == ["codi_eoi", "nom_estacio", "data"]
     assert len(rows) == 40 and rows[0].data_type == "bigint" and rows[12].data_type == "double"
+
+
+def test_schema_profile_matches_sql(spark, small):
+    from oracle import assert_same_rows
+
+    assert_same_rows(P.schema_profile(spark, small), P.SCHEMA_PROFILE_SQL, small)
