@@ -54,7 +54,7 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     def present(f: T.StructField) -> F.Column:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            return F.count(F.when(~F.isnan(c), 1))
+            return F.count(F.when(c.isNotNull() & ~F.isnan(c), 1))
         return F.count(c)
 
     agg = df.agg(F.count("*").alias("_n"), *[present(f).alias(f"_c{i}") for i, f in enumerate(fields)])
