@@ -206,9 +206,12 @@ _HOURS_SQL = ", ".join(HOUR_COLUMNS)
 _FILL_SQL = ",\n        ".join(
     f"CASE WHEN r.nom_estacio IS NULL THEN coalesce(r.{c}, d.{c}) ELSE r.{c} END AS {c}" for c in FILL_COLUMNS
 )
-BRONZE_CTE_SQL = f"""
+def bronze_cte_sql(src_select: str, order: str = "src_row", carry: str = "") -> str:
+    """The bronze CTEs over a relation ``src`` given by ``src_select``; donors are
+    ranked by hour column, then ``order``; ``carry`` lists extra source columns."""
+    return f"""
 src AS (
-    SELECT *, row_number() OVER () - 1 AS src_row FROM aq_daily_export
+    {src_select}
 ),
 wide AS (
     SELECT * REPLACE (nullif(altitud, 0) AS altitud, nullif(latitud, 0) AS latitud,
@@ -222,7 +225,7 @@ readings AS (
     WHERE valor IS NOT NULL AND NOT isnan(valor)
 ),
 donor_rank AS (
-    SELECT *, row_number() OVER (PARTITION BY codi_eoi, magnitud ORDER BY hour_slot, src_row) AS rn
+    SELECT *, row_number() OVER (PARTITION BY codi_eoi, magnitud ORDER BY hour_slot, {order}) AS rn
     FROM readings
     WHERE nom_estacio IS NOT NULL AND codi_eoi IS NOT NULL AND magnitud IS NOT NULL
 ),
@@ -232,10 +235,13 @@ bronze AS (
         {_FILL_SQL},
         r.codi_ine, r.codi_comarca, r.nom_comarca, r.magnitud,
         CAST(r.day AS TIMESTAMP) + to_hours(r.hour_slot % 24) AS data_hora,
-        r.valor, r.hour_slot, r.src_row, r.nom_estacio IS NULL AS was_unnamed
+        r.valor, r.hour_slot, r.src_row, r.nom_estacio IS NULL AS was_unnamed{carry}
     FROM readings r LEFT JOIN donors d ON r.codi_eoi = d.codi_eoi AND r.magnitud = d.magnitud
 )"""
 
+
+BRONZE_CTE_SQL = bronze_cte_sql("SELECT *, row_number() OVER () - 1 AS src_row FROM aq_daily_export")
+
 BRONZE_SQL = f"""WITH {BRONZE_CTE_SQL}
 SELECT {", ".join(BRONZE_COLUMNS)} FROM bronze"""
 

@@ -38,6 +38,23 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+_CODE_VERSION: list[str] = []
+
+
+def code_version() -> str:
+    """Hash of this package's source files, so a changed job never reuses a table built by older code."""
+    if not _CODE_VERSION:
+        import pathlib
+
+        root = pathlib.Path(__file__).resolve().parent
+        h = hashlib.sha1()
+        for f in sorted(root.rglob("*.py")):
+            h.update(f.relative_to(root).as_posix().encode())
+            h.update(f.read_bytes())
+        _CODE_VERSION.append(h.hexdigest()[:10])
+    return _CODE_VERSION[0]
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of the files behind ``paths``: their names, sizes and modification times."""
     h = hashlib.sha1()
@@ -73,7 +90,7 @@ def stored_table(
     base = work_dir(spark)
     if base is None:
         return build()
-    key = f"{name}-v{version}-{input_fingerprint(spark, inputs)}"
+    key = f"{name}-v{version}-{code_version()}-{input_fingerprint(spark, inputs)}"
     final = f"{base}/smogline-tables/{key}"
     with _LOCK:
         cached = _READ_BACK.get(final)
