@@ -22,58 +22,30 @@ def series_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze(spark, data_dir).where(F.col("codi_eoi").isNotNull() & F.col("magnitud").isNotNull())
 
 
-def hourly_values_of(export: DataFrame) -> DataFrame:
-    """One row per station, pollutant and hour from the wide export rows.
-
-    The metadata repair never changes a reading's station, pollutant, time or
-    value, and all 24 hours of a wide row fall on its own day (hour 24 is
-    00:00 of that day), so grouping wide rows by station, pollutant and day
-    and then unpivoting gives exactly the per-hour statistics of bronze, with
-    24 times fewer rows through the shuffle.
-    """
-    from smogline.functions.values import is_missing
-    from smogline.functions.time import reading_timestamp
-    from smogline.operators.reshape import with_day
-    from smogline.schema import HOUR_COLUMNS
-
-    w = with_day(export.where(F.col("codi_eoi").isNotNull() & F.col("magnitud").isNotNull()), strict=True)
-    aggs = []
-    for h in HOUR_COLUMNS:
-        v = F.when(~is_missing(h), F.col(h))
-        aggs += [F.count(v).alias(f"{h}_n"), F.sum(v).alias(f"{h}_t"), F.min(v).alias(f"{h}_lo"),
-                 F.max(v).alias(f"{h}_hi")]
-    g = w.groupBy(*SERIES, "day").agg(*aggs)
-    slots = F.array(*[
-        F.struct(F.lit(i).alias("slot"), F.col(f"{h}_n").alias("n"), F.col(f"{h}_t").alias("total"),
-                 F.col(f"{h}_lo").alias("vmin"), F.col(f"{h}_hi").alias("vmax"))
-        for i, h in enumerate(HOUR_COLUMNS, 1)
-    ])
-    long = g.select(*SERIES, "day", F.explode(slots).alias("s")).where(F.col("s.n") > 0)
-    return long.select(
-        *SERIES,
-        reading_timestamp(F.col("day"), F.col("s.slot")).alias("data_hora"),
-        F.col("s.n").alias("n"), F.col("s.total").alias("total"), F.col("s.vmin").alias("vmin"),
-        F.col("s.vmax").alias("vmax"), (F.col("s.total") / F.col("s.n")).alias("value"),
-    )
-
-
 def hourly_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station, pollutant and hour: ``n`` readings, their ``total``,
-    ``vmin``, ``vmax`` and ``value`` (the mean); written once per input state.
+    ``vmin``, ``vmax`` and ``value`` (the mean).
 
     Repeated readings of one hour are combined here once; the sums let later
     jobs rebuild exact means over all readings, repeats included.
     """
-    from smogline.session import ensure_parallelism
-    from smogline.sources.tables import read_export
-
     path = table_path(data_dir, EXPORT)
 
     def build() -> DataFrame:
-        export = ensure_parallelism(read_export(spark, path, with_position=False))
-        return hourly_values_of(export).sortWithinPartitions(*SERIES, "data_hora")
-
-    return stored_table(spark, "hourly", [path], build, version="2")
+        return (
+            series_readings(spark, data_dir)
+            .groupBy(*SERIES, "data_hora")
+            .agg(
+                F.count("valor").alias("n"),
+                F.sum("valor").alias("total"),
+                F.min("valor").alias("vmin"),
+                F.max("valor").alias("vmax"),
+            )
+            .withColumn("value", F.col("total") / F.col("n"))
+            .sortWithinPartitions(*SERIES, "data_hora")
+        )
+
+    return stored_table(spark, "hourly", [path], build, version="1")
 
 
 def thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
