@@ -13,6 +13,8 @@ reuses a stale table.
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 import threading
 import uuid
 
@@ -20,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LOCK = threading.RLock()
-_READ_BACK: dict[str, DataFrame] = {}
 
 
 def work_dir(spark: SparkSession) -> str | None:
@@ -93,9 +94,6 @@ def stored_table(
     key = f"{name}-v{version}-{code_version()}-{input_fingerprint(spark, inputs)}"
     final = f"{base}/smogline-tables/{key}"
     with _LOCK:
-        cached = _READ_BACK.get(final)
-        if cached is not None:
-            return cached
         fs, final_path, jvm = _hadoop_fs(spark, final)
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(final + "/_SUCCESS")):
             tmp = f"{base}/smogline-tables/_tmp-{key}-{uuid.uuid4().hex}"
@@ -105,19 +103,35 @@ def stored_table(
                 # Another writer finished first; its table is complete and identical.
                 if not fs.exists(jvm.org.apache.hadoop.fs.Path(final + "/_SUCCESS")):
                     raise RuntimeError(f"could not publish table {final}")
-        df = spark.read.parquet(final)
-        _READ_BACK[final] = df
-        return df
+        return spark.read.parquet(final)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the shared work folder for one job's outputs."""
+    """A fresh folder name under the shared work folder for one job's outputs.
+
+    A session on a single machine that names no work folder gets a temporary one; on a
+    cluster ``spark.checkpoint.dir`` must name a folder that all executors share.
+    """
     base = work_dir(spark)
     if base is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an output path explicitly")
+        if not re.match(r"local(\[[^,]*\])?$", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="smogline-"))
+        base = work_dir(spark)
     return f"{base}/smogline-runs/{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, which cuts its lineage.
+
+    Steps that need a result more than once, or that must survive a lost executor without
+    working it out again, start from such a table.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
