@@ -44,7 +44,9 @@ class ChunkIds(dict):
         spec = json.loads(tokenizer_json)
         self.added = [t["content"] for t in spec["added_tokens"]]
         self.whole = Tokenizer.from_str(tokenizer_json)
-        ranks = {_token_bytes(w): i for w, i in spec["model"]["vocab"].items() if w not in self.added}
+        byte_of = {c: b for b, c in enumerate(byte_alphabet())}
+        vocabulary = {w: i for w, i in spec["model"]["vocab"].items() if w not in self.added}
+        ranks = {bytes(byte_of[c] for c in w): i for w, i in vocabulary.items()}
         self.encode = tiktoken.Encoding(
             "chunks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
@@ -68,17 +70,14 @@ def _as_bytes(ids: list[int]) -> bytes:
     return out.tobytes()
 
 
-def _token_bytes(token: str) -> bytes:
-    """Bytes behind a byte-level token: printable Latin-1 characters stand for themselves,
-    the other 68 byte values for the characters from 256 on, in order."""
-    if not _BYTE_OF:
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in plain]
-        _BYTE_OF.update({chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)})
-    return bytes(_BYTE_OF[c] for c in token)
+def byte_alphabet() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies: printable Latin-1
+    characters for themselves, those from 256 on for the other 68 values, in order."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
-_BYTE_OF: dict[str, int] = {}
 _CHUNKS_OF: dict[int, ChunkIds] = {}
 
 
