@@ -159,10 +159,12 @@ def earlier_windows(share: pa.Table) -> pa.Table:
 
 
 def remove_repeats(
-    documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", window: int = 13
+    documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", window: int = 13, carried_col: str | None = None
 ) -> DataFrame:
     """(``id_col``, text, n_words long, n_removed long): each whole text without repeated passages.
 
+    A column named by ``carried_col``, which may be a struct, follows as it is.
+
     Words are runs of anything but ASCII white space.  A word goes if one of the windows of
     ``window`` words over it also starts in a document with a smaller id; all windows are judged
     on the texts as given.  Words that stay keep the white space after them, and a text that
@@ -177,7 +179,9 @@ def remove_repeats(
         raise ValueError(f"a window must have at least {PERIOD} words")
     spark = documents.sparkSession
     chosen = documents.select(
-        F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")
+        F.col(id_col).cast("long").alias("id"),
+        F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"),
+        *([F.col(carried_col).alias("carried")] if carried_col else []),
     )
     n_bytes = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = spark.sparkContext.defaultParallelism
@@ -194,7 +198,7 @@ def remove_repeats(
         .write.format("parquet").option("compression", "zstd").option("path", path)
         .bucketBy(n_buckets, "block").saveAsTable(name)
     )
-    blocks = spark.table(name).groupBy("block")
+    blocks = spark.table(name).select("id", "text", "block").groupBy("block")
 
     def send_anchors(documents: pa.Table) -> pa.Table:
         hashes = np.unique(Block(documents, window).anchors()[1])
@@ -248,12 +252,13 @@ def remove_repeats(
                 stays = ~gone[end - size : end]
                 text = b"".join(w for w, s in zip(WORD_AND_SPACE(text), stays) if s)
             texts.append(text)
-        return pa.table({
+        out = {
             "id": block.documents.column("id"),
             "text": pa.array(texts, pa.binary()),
             "n_words": pa.array(block.n_words),
             "n_removed": pa.array(n_removed.astype(np.int64)),
-        })
+        }
+        return pa.table(out | ({"carried": block.documents.column("carried")} if carried_col else {}))
 
     sent = blocks.applyInArrow(send_anchors, "share int, block int, hashes binary")
     shared = sent.groupBy("share").applyInArrow(shared_anchors, "block int, share int, hashes binary")
@@ -264,8 +269,11 @@ def remove_repeats(
     schema = T.StructType([
         T.StructField("id", T.LongType()), T.StructField("text", T.BinaryType()),
         T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
+        *(f for f in chosen.schema if f.name == "carried"),
     ])
-    done = blocks.cogroup(earlier.groupBy("block")).applyInArrow(cut, schema)
+    whole = spark.table(name).groupBy("block")
+    done = whole.cogroup(earlier.groupBy("block")).applyInArrow(cut, schema)
     return done.select(
-        F.col("id").cast(chosen.schema["id"].dataType).alias(id_col), F.col("text").cast("string").alias("text"), "n_words", "n_removed"
+        F.col("id").alias(id_col), F.col("text").cast("string").alias("text"), "n_words", "n_removed",
+        *([F.col("carried").alias(carried_col)] if carried_col else []),
     )
