@@ -31,7 +31,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+").findall
 
 #: Chunks a worker remembers; the table starts afresh when full, so its memory is bounded.
-MAX_CHUNKS = 500_000
+MAX_CHUNKS = 1_000_000
 
 
 class ChunkIds(dict):

@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,22 +32,43 @@ PERIOD, COVER = 7, (0, 1, 3)
 BLOCK_BYTES = 16_000_000
 #: Text for each share of the hashes: about 8 million anchors of 4 bytes.
 SHARE_BYTES = 100_000_000
-#: Words a worker remembers the hash of; the table starts afresh when full.
-MAX_WORDS = 500_000
+#: Bytes whose words are hashed at a time; a slice ends with a word.
+SLICE_BYTES = 1 << 20
 
-WORD_AND_SPACE = re.compile(rb"[^\x20\x09-\x0d]+[\x20\x09-\x0d]*").findall
 NO_ID = np.iinfo(np.int64).max
+SPACE = re.compile(rb"[\x20\x09-\x0d]")
+IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+#: A random number for each byte value, and the odd base of the polynomial over a word's bytes.
+BYTE_VALUES = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
+BASE = 0x9E3779B97F4A7C15
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+@lru_cache(maxsize=2)
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(size, base, np.uint64))
 
 
-_HASHES = WordHashes()
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit hash of every word: its bytes' values times powers of a base, summed modulo 2**64.
+
+    Sums over all bytes of a slice give the words' sums as differences, so no word is visited
+    on its own; dividing by the power at its start makes the hash independent of the place.
+    """
+    starts, hashes, at = [], [], 0
+    while at < len(data):
+        space = SPACE.search(data, at + SLICE_BYTES)
+        end = space.start() if space else len(data)
+        part = np.frombuffer(data, np.uint8, end - at, at)
+        size = 1 << max(20, int(len(part)).bit_length())  # few sizes, so that powers are kept
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[part] * _powers(BASE, size)[: len(part)], out=sums[1:])
+        edges = np.flatnonzero(np.diff(IS_SPACE[part], prepend=True, append=True))
+        first, last = edges[::2], edges[1::2]
+        value = (sums[last] - sums[first]) * _powers(pow(BASE, -1, 2**64), size)[first]
+        starts.append(first + at)
+        hashes.append((value ^ (value >> np.uint64(31))) * np.uint64(0x94D049BB133111EB))
+        at = end
+    return np.concatenate([*starts, np.empty(0, np.int64)]), np.concatenate([*hashes, np.empty(0, np.uint64)])
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -70,16 +91,22 @@ class Block:
         ids = documents.column("id").fill_null(NO_ID).to_numpy()
         order = np.argsort(ids, kind="stable")
         self.documents, self.ids, self.window = documents.take(pa.array(order)), ids[order], window
-        parts = []
-        for text in self.documents.column("text"):
-            words = text.as_py().split()
-            parts.append(np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words)))
-        self.n_words = np.array([len(p) for p in parts], np.int64)
-        self.words = np.concatenate([*parts, np.empty(0, np.uint64)])
-        self.ends = np.cumsum(self.n_words)
-        self.document = np.repeat(np.arange(len(parts)), self.n_words)  # of each word
+        texts = [t.as_py() for t in self.documents.column("text")]
+        begins = np.cumsum([0, *(len(t) + 1 for t in texts)])  # of each text when joined by spaces
+        starts, self.words = word_hashes(b" ".join(texts))
+        self.ends = np.searchsorted(starts, begins[1:])
+        self.n_words = np.diff(self.ends, prepend=0)
+        self.document = np.repeat(np.arange(len(texts)), self.n_words)  # of each word
+        self.starts_at = starts - begins[self.document]  # of each word in its text
         self.place = np.arange(len(self.words)) - (self.ends - self.n_words)[self.document]
 
+    def left_of(self, document: int, gone: np.ndarray) -> bytes:
+        """A text without the words marked in ``gone`` and the white space after them."""
+        text, words = self.documents.column("text")[document].as_py(), slice(self.ends[document] - self.n_words[document], self.ends[document])
+        cuts = np.append(self.starts_at[words], len(text))
+        changes = np.flatnonzero(np.diff(gone[words], prepend=True, append=True))
+        return b"".join(text[cuts[a] : cuts[b]] for a, b in zip(changes[::2], changes[1::2]))
+
     def starts(self, width: int) -> np.ndarray:
         """Positions at which ``width`` words of one document begin."""
         return np.flatnonzero(self.place + width <= self.n_words[self.document])
@@ -245,13 +272,9 @@ def remove_repeats(
         np.add.at(change, repeated + window, -1)
         gone = np.cumsum(change)[:-1] > 0
         n_removed = np.bincount(block.document[gone], minlength=len(block.ids))
-        texts = []
-        for text, n, end, size in zip(block.documents.column("text"), n_removed, block.ends, block.n_words):
-            text = text.as_py()
-            if n:
-                stays = ~gone[end - size : end]
-                text = b"".join(w for w, s in zip(WORD_AND_SPACE(text), stays) if s)
-            texts.append(text)
+        texts = [
+            block.left_of(at, gone) if n else text.as_py() for at, (text, n) in enumerate(zip(block.documents.column("text"), n_removed))
+        ]
         out = {
             "id": block.documents.column("id"),
             "text": pa.array(texts, pa.binary()),
