@@ -15,6 +15,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.compute
@@ -97,11 +98,13 @@ def token_pieces(
     text_col: str = "text",
     capacity: int = 1024,
     end_id: int = 2,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Token ids of every whole text, cut into pieces of at most ``capacity`` ids.
 
-    Returns (``id_col``, piece int, start long, length long, token_ids binary), the ids as
-    little-endian unsigned 32-bit integers.  A document is its text's ids and then ``end_id``.
+    Returns (``id_col``, piece int, start long, length long, ids_crc32 long, token_ids binary),
+    the ids as little-endian unsigned 32-bit integers and their checksum.  Where only the layout
+    is planned, ``with_ids=False`` leaves the ids out, which are larger than the texts.  A document is its text's ids and then ``end_id``.
     Only documents over ``capacity`` are cut; their first piece takes the remainder, so all
     later ones are full.  A null or empty text is a document of ``end_id`` alone; null ids and
     repeated rows are packed like any other row; further columns are ignored.
@@ -116,19 +119,20 @@ def token_pieces(
         T.StructField("piece", T.IntegerType()),
         T.StructField("start", T.LongType()),
         T.StructField("length", T.LongType()),
-        T.StructField("token_ids", T.BinaryType()),
+        T.StructField("ids_crc32", T.LongType()),
+        *([T.StructField("token_ids", T.BinaryType())] if with_ids else []),
     ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = _chunk_ids(tokenizer.value)
         for batch in batches:
-            rows, piece, start, length, data, size = [], [], [], [], [], 0
+            rows, piece, start, length, checksum, data, size = [], [], [], [], [], [], 0
             ids, texts = batch.column(0), batch.column(1)
 
             def flush() -> pa.RecordBatch:
                 return pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array(length, pa.int64()), pa.array(data, pa.binary())],
+                     pa.array(length, pa.int64()), pa.array(checksum, pa.int64()), *([pa.array(data, pa.binary())] if with_ids else [])],
                     names=schema.names,
                 )
 
@@ -141,11 +145,13 @@ def token_pieces(
                     piece.append(k)
                     start.append(a)
                     length.append(b - a)
-                    data.append(tokens[4 * a : 4 * b])
-                size += len(tokens)
+                    checksum.append(crc32(tokens[4 * a : 4 * b]))
+                    if with_ids:
+                        data.append(tokens[4 * a : 4 * b])
+                size += len(tokens) if with_ids else 0
                 if size > 8_000_000:
                     yield flush()
-                    rows, piece, start, length, data, size = [], [], [], [], [], 0
+                    rows, piece, start, length, checksum, data, size = [], [], [], [], [], [], 0
             if rows:
                 yield flush()
 

@@ -34,8 +34,8 @@ def _vocabulary(name: str) -> str:
 
 def pack_documents(documents: DataFrame) -> DataFrame:
     """Documents in sequences of at most 1024 tokens, one row for each piece."""
-    pieces = packing.token_pieces(documents, _vocabulary("byte_bpe_50k.json"), capacity=1024, end_id=2)
-    placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity=1024)
+    pieces = packing.token_pieces(documents, _vocabulary("byte_bpe_50k.json"), capacity=1024, end_id=2, with_ids=False)
+    placed = packing.pack(pieces, capacity=1024)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
