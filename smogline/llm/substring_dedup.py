@@ -292,7 +292,7 @@ def remove_repeats(
     schema = T.StructType([
         T.StructField("id", T.LongType()), T.StructField("text", T.BinaryType()),
         T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
-        *(f for f in chosen.schema if f.name == "carried"),
+        *(f for f in spark.table(name).schema if f.name == "carried"),  # as stored: all fields may be null
     ])
     whole = spark.table(name).groupBy("block")
     done = whole.cogroup(earlier.groupBy("block")).applyInArrow(cut, schema)

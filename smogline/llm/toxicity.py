@@ -62,15 +62,19 @@ def fit(
     whether it is confirmed, all others being unlabelled; ``prior`` is the share of positives
     among the unlabelled.
     """
-    common = np.bincount(positions, minlength=SIZE)[positions] >= LEAST_TEXTS
-    rows, values = rows[common], values[common]
-    known, used = np.unique(positions[common], return_inverse=True)
+    known = np.flatnonzero(np.bincount(positions, minlength=SIZE) >= LEAST_TEXTS)
+    place = np.full(SIZE, -1, np.int32)
+    place[known] = np.arange(len(known))
+    used = place[positions]
+    rows, values, used = rows[used >= 0], values[used >= 0], used[used >= 0]
+    # Sums run over slices, so the memory they take doesn't grow with the sample.
+    slices = [slice(at, at + 1_000_000) for at in range(0, len(rows), 1_000_000)]
     n, n_positive = len(positive), max(int(positive.sum()), 1)
     n_unlabelled = max(n - n_positive, 1)
     w, b = np.zeros(len(known)), float(np.log(prior / (1 - prior)))
     m, v, mean = np.zeros(len(known) + 1), np.zeros(len(known) + 1), np.zeros(len(known) + 1)
     for step in range(1, steps + 1):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(rows, values * w[used], n) + b, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(sum(np.bincount(rows[s], values[s] * w[used[s]], n) for s in slices) + b, -30, 30)))
         # Losses of calling a row negative; their slope by the score is p.
         as_negative = -np.log1p(-np.minimum(p, 1 - 1e-12))
         hidden = as_negative[~positive].sum() / n_unlabelled - prior * as_negative[positive].sum() / n_positive
@@ -78,7 +82,8 @@ def fit(
         negative = np.where(positive, -prior * p / n_positive, p / n_unlabelled)
         # A negative estimate means that positives are being learned by heart: step back.
         slope = slope + negative if hidden >= 0 else -negative
-        gradient = np.append(np.bincount(used, values * slope[rows], len(known)) + decay * w, slope.sum())
+        by_feature = sum(np.bincount(used[s], values[s] * slope[rows[s]], len(known)) for s in slices)
+        gradient = np.append(by_feature + decay * w, slope.sum())
         m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
         change = rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
         w, b = w - change[:-1], b - change[-1]
