@@ -16,7 +16,6 @@ the same content, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -255,7 +254,3 @@ def exceedance_alerts_stream(spark: SparkSession, delta_path: str, pollutants: D
     return read_delivery_stream(spark, delta_path).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir
     ).trigger(availableNow=True).start()
-
-
-def epoch_ms_to_utc(ms: int) -> dt.datetime:
-    return dt.datetime.fromtimestamp(ms / 1000, tz=dt.timezone.utc)

@@ -38,6 +38,16 @@ def test_batch_by_batch_equals_one_shot_and_reruns_change_nothing(spark, small,
     assert same(applier.winners().select(*cols), D.winners_of(spark, small))
 
 
+def test_a_late_batch_is_applied(spark, small, tmp_path):
+    d, p = delta_of(spark, small), pollutants_of(spark, small)
+    applier = D.DeliveryApplier(spark, str(tmp_path / "state"))
+    ids = applier.apply(d.where("batch_id IN (2, 5)"), p)
+    assert ids == [2, 5] and applier.apply(d.where("batch_id <= 5"), p) == [b for b in (1, 3, 4) if d.where(F.col("batch_id") == b).count()]
+    once = D.DeliveryApplier(spark, str(tmp_path / "once"))
+    once.apply(d.where("batch_id <= 5"), p)
+    assert same(applier.winners(), once.winners())
+
+
 def test_merge_replaces_whole_days(spark, small):
     merged = D.bronze_delta_merge(spark, small)
     w = D.winners_of(spark, small).select("codi_eoi", "magnitud", "day", F.col("batch_id").alias("wb"))

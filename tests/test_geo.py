@@ -128,3 +128,12 @@ def test_matches_sql(spark, small, name):
 def test_more_match_sql(spark, small, name):
     sql = getattr(geo, f"{name.upper()}_SQL")
     assert_same_rows(getattr(geo, name)(spark, small), sql, small)
+
+
+def test_wide_radius_far_north(spark):
+    """Two places on one parallel whose distance is just under the radius."""
+    from smogline.operators.spatial import pairs_within
+
+    points = spark.createDataFrame([(1, 60.0, 0.0), (2, 60.0, 36.4), (3, 60.0, -100.0), (4, 89.5, 170.0), (5, 89.5, -10.0)], "id long, lat double, lon double")
+    assert {(r.id_a, r.id_b) for r in pairs_within(points, 2000).collect()} == {(1, 2), (4, 5)}
+    assert {(r.id_a, r.id_b) for r in pairs_within(points, 120).collect()} == {(4, 5)}
