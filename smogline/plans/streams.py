@@ -16,7 +16,9 @@ from smogline.streaming.deliveries import (
     exceedance_alerts_stream,
     ingest_deliveries,
     latest_per_series,
-    table_committed,
+    streamed_alerts,
+    streamed_daily_means,
+    streamed_readings,
 )
 
 READINGS_SPEC = (
@@ -24,18 +26,12 @@ READINGS_SPEC = (
 )
 
 
-def _table_or_empty(spark: SparkSession, path: str, spec: str) -> DataFrame:
-    if table_committed(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], spec)
-
-
 def run_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_path(spark, "delivery-ingest")
     q = ingest_deliveries(spark, table_path(data_dir, DELTA), pollutants_of(spark, data_dir), f"{run}/out",
                           f"{run}/checkpoint")
     q.awaitTermination()
-    return _table_or_empty(spark, f"{run}/out/readings", READINGS_SPEC + ", day date")
+    return streamed_readings(spark, f"{run}/out")
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +54,7 @@ def stream_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
                            f"{run}/checkpoint")
     q.awaitTermination()
     spec = "codi_eoi bigint, magnitud bigint, day date, mean_valor double, n_hours int, batch_id bigint"
-    return conform(_table_or_empty(spark, f"{run}/out/daily", spec), spec)
+    return conform(streamed_daily_means(spark, f"{run}/out"), spec)
 
 
 def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +67,4 @@ def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "codi_eoi bigint, magnitud bigint, data_hora timestamp_ntz, valor double, threshold double, "
         "first_batch_id bigint, first_delivered_at timestamp"
     )
-    return conform(_table_or_empty(spark, f"{run}/out/alerts", spec), spec)
+    return conform(streamed_alerts(spark, f"{run}/out"), spec)

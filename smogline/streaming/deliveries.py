@@ -1,17 +1,17 @@
 """Structured Streaming jobs over the delivery feed.
 
-Deliveries are read as a file stream with a declared schema.  Each job keeps
-its progress in a checkpoint folder and writes through ``foreachBatch``
-sinks that are idempotent: replaying a micro-batch after a restart rewrites
-the same content, so nothing is lost or counted twice.
-
-* ``ingest_deliveries``: day-level upserts into an hourly readings table
-  partitioned by day; only the days a micro-batch touches are rewritten
-  (dynamic partition overwrite).
-* ``stream_daily_means``: stateful per-day means with an event-time timeout,
-  so a key's state is dropped once its day is past the lateness limit.
-* ``stream_exceedance_alerts``: each alert is written once; a replay finds
-  its alerts already present and writes nothing.
+Deliveries are read as a file stream with a declared schema, and each job keeps its
+progress in a checkpoint folder.  The jobs only ever append: what a micro-batch adds stays
+valid whatever comes later, and readers merge the appended rows by the rule that decides
+between deliveries.  A micro-batch replayed after a stop therefore adds rows that change
+nothing, and no step can lose what an earlier one wrote.
+
+* ``ingest_deliveries``: day rows; ``streamed_readings`` gives the hourly readings of the
+  latest delivery of each station, pollutant and day.
+* ``daily_means_stream``: stateful per-day means with an event-time timeout, so a key's
+  state is dropped once its day is past the lateness limit.
+* ``exceedance_alerts_stream``: each alert is written once; a replay finds its alerts
+  already present and writes only what is missing.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from smogline.functions.time import reading_timestamp
@@ -32,6 +33,11 @@ from smogline.schema import DELTA_SCHEMA, HOUR_COLUMNS
 from smogline.session import _hadoop_fs, broadcast_if_small
 
 READINGS_COLUMNS = ["codi_eoi", "magnitud", "data_hora", "valor", "batch_id", "delivered_at"]
+DELIVERED_SCHEMA = T.StructType([*DELTA_SCHEMA.fields, T.StructField("day", T.DateType())])
+ALERTS = (
+    "codi_eoi long, magnitud long, data_hora timestamp_ntz, valor double, threshold double, "
+    "first_batch_id long, first_delivered_at timestamp, day date"
+)
 
 
 def read_delivery_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -52,50 +58,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-COMMITTED = "_COMMITTED"
-
-
-def _mark_committed(spark: SparkSession, table: str) -> None:
-    """Marks ``table`` as holding complete data; dynamic partition overwrite leaves no ``_SUCCESS`` at its root."""
-    fs, p, jvm = _hadoop_fs(spark, f"{table}/{COMMITTED}")
-    fs.create(p, True).close()
-
-
-def table_committed(spark: SparkSession, table: str) -> bool:
-    return _exists(spark, f"{table}/{COMMITTED}")
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()
-
-
-def upsert_days(spark: SparkSession, table: str, updates: DataFrame, merge=None) -> None:
-    """Replace the ``day`` partitions of ``table`` touched by ``updates``.
-
-    With ``merge``, a day's new content is ``merge(existing rows of the day ∪
-    updates)``, materialized before the overwrite since it reads the
-    partitions it replaces; without it, ``updates`` is the days' complete new
-    content.
-    """
-    reads_target = False
-    if merge is None:
-        content = updates
-    elif table_committed(spark, table):
-        days = broadcast_if_small(updates.select("day").distinct(), 1_000_000)
-        existing = spark.read.parquet(table).join(days, "day", "left_semi")
-        content = merge(existing.unionByName(updates, allowMissingColumns=True))
-        reads_target = True
-    else:
-        content = merge(updates)
-    # One writer per touched day keeps one file per day partition per upsert.
-    content = content.repartition("day")
-    if reads_target:
-        content = _materialize(content)
-    (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
-     .parquet(table))
-    _mark_committed(spark, table)
+def read_appended(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows appended to ``path`` so far, none if nothing was written yet."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _valid_rows(batch: DataFrame, pollutants: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -114,8 +79,8 @@ def readings_of_winners(winners: DataFrame) -> DataFrame:
 
 def ingest_deliveries(spark: SparkSession, delta_path: str, pollutants: DataFrame, out_dir: str,
                       checkpoint_dir: str, *, available_now: bool = True):
-    """Stream deliveries into ``out_dir``: ``winners`` and ``readings`` (both partitioned by day)
-    and ``quarantine`` (invalid rows with their reason, one folder per micro-batch)."""
+    """Stream deliveries into ``out_dir``: valid day rows in ``deliveries``, and in ``quarantine``
+    the invalid ones with their reason, one folder per micro-batch."""
     out = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -123,16 +88,7 @@ def ingest_deliveries(spark: SparkSession, delta_path: str, pollutants: DataFram
         try:
             valid, invalid = _valid_rows(batch, pollutants)
             invalid.write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
-            winners = pick_winners(valid).persist()
-            if winners.limit(1).count() == 0:
-                return
-            upsert_days(spark, f"{out}/winners", winners, pick_winners)
-            merged = spark.read.parquet(f"{out}/winners").join(
-                broadcast_if_small(winners.select("day").distinct(), 1_000_000), "day", "left_semi"
-            )
-            # The winners of the touched days are complete, so their readings replace those days.
-            upsert_days(spark, f"{out}/readings", readings_of_winners(merged))
-            winners.unpersist()
+            pick_winners(valid).select(*DELIVERED_SCHEMA.names).write.mode("append").parquet(f"{out}/deliveries")
         finally:
             batch.unpersist()
 
@@ -143,6 +99,15 @@ def ingest_deliveries(spark: SparkSession, delta_path: str, pollutants: DataFram
     return writer.start()
 
 
+def streamed_readings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Hourly readings of the deliveries streamed into ``out_dir``.
+
+    The latest delivery of a station, pollutant and day alone gives that day's readings, so
+    hours that it lacks are gone even if an earlier delivery had them.
+    """
+    return readings_of_winners(pick_winners(read_appended(spark, f"{out_dir.rstrip('/')}/deliveries", DELIVERED_SCHEMA)))
+
+
 def latest_per_series(readings: DataFrame) -> DataFrame:
     """The reading with the latest ``data_hora`` of every station and pollutant."""
     best = F.max_by(F.struct("data_hora", "valor", "batch_id"), F.struct("data_hora", "batch_id", "valor"))
@@ -203,22 +168,22 @@ def daily_means_stream(spark: SparkSession, delta_path: str, pollutants: DataFra
         _daily_state_update, DAILY_OUTPUT, DAILY_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
 
-    def pick(df: DataFrame) -> DataFrame:
-        order = F.struct("batch_id", "delivered_ms")
-        cols = ["mean_valor", "n_hours", "batch_id", "delivered_ms"]
-        best = df.groupBy("codi_eoi", "magnitud", "day").agg(F.max_by(F.struct(*cols), order).alias("b"))
-        return best.select("codi_eoi", "magnitud", "day", "b.*")
-
     def handle(batch: DataFrame, epoch: int) -> None:
-        if batch.limit(1).count() == 0:
-            return
-        upsert_days(spark, f"{out}/daily", pick(batch), pick)
+        batch.write.mode("append").parquet(f"{out}/daily")
 
     return agg.writeStream.outputMode("update").foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir
     ).trigger(availableNow=True).start()
 
 
+def streamed_daily_means(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The daily means streamed into ``out_dir``, each from its latest on-time delivery."""
+    cols = ["mean_valor", "n_hours", "batch_id", "delivered_ms"]
+    best = F.max_by(F.struct(*cols), F.struct("batch_id", "delivered_ms")).alias("b")
+    daily = read_appended(spark, f"{out_dir.rstrip('/')}/daily", DAILY_OUTPUT)
+    return daily.groupBy("codi_eoi", "magnitud", "day").agg(best).select("codi_eoi", "magnitud", "day", "b.*")
+
+
 def exceedance_alerts_stream(spark: SparkSession, delta_path: str, pollutants: DataFrame, out_dir: str,
                              checkpoint_dir: str):
     """One alert per station, pollutant and hour, from the first delivery showing a reading above threshold."""
@@ -242,15 +207,20 @@ def exceedance_alerts_stream(spark: SparkSession, delta_path: str, pollutants: D
             *k, "valor", "threshold", F.col("batch_id").alias("first_batch_id"),
             F.col("delivered_at").alias("first_delivered_at"), F.to_date("data_hora").alias("day"),
         )
-        if table_committed(spark, f"{out}/alerts"):
-            seen = spark.read.parquet(f"{out}/alerts").select(*k)
-            alerts = alerts.join(seen, k, "left_anti")
-        alerts = _materialize(alerts)
-        if alerts.limit(1).count() == 0:
-            return
-        alerts.write.mode("append").partitionBy("day").parquet(f"{out}/alerts")
-        _mark_committed(spark, f"{out}/alerts")
+        alerts = alerts.persist()
+        try:
+            # Only the days at hand are read back, whether or not an earlier write of them was finished.
+            days = broadcast_if_small(alerts.select("day").distinct())
+            seen = streamed_alerts(spark, out).join(days, "day", "left_semi").select(*k)
+            alerts.join(seen, k, "left_anti").write.mode("append").partitionBy("day").parquet(f"{out}/alerts")
+        finally:
+            alerts.unpersist()
 
     return read_delivery_stream(spark, delta_path).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir
     ).trigger(availableNow=True).start()
+
+
+def streamed_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts raised so far in ``out_dir``."""
+    return read_appended(spark, f"{out_dir.rstrip('/')}/alerts", ALERTS)
