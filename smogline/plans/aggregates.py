@@ -111,35 +111,29 @@ def station_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_station_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000,
-                               exact_below: int = 1_000) -> DataFrame:
+def approx_station_percentiles(spark: SparkSession, data_dir: str, sketch_size: int = 2000) -> DataFrame:
     """Approximate percentiles per series and year, within 1% of rank of the exact ones.
 
-    Large groups use a mergeable quantile sketch (rank error 1/accuracy).  A
-    sketch returns one of the readings, which for a group of fewer than about
-    a hundred readings can fall outside the 1% rank band around an
-    interpolated quantile; groups below ``exact_below`` readings therefore
-    take the exact interpolated percentile, which is cheap at that size.
-    Group sizes come from the small hourly table and are broadcast; both
-    aggregates run in the same single pass over the readings.
+    Each group is one mergeable quantile sketch, read at every thousandth of rank.  A percentile
+    lies on the line between the two readings around it, whose ranks follow from the group's
+    size; a sketch of ``sketch_size`` misses a rank by about 0.2%.
     """
     b = series_readings(spark, data_dir).withColumn("year", F.year("data_hora"))
-    sizes = (
-        hourly_values(spark, data_dir).groupBy(*SERIES, F.year("data_hora").alias("year"))
-        .agg(F.sum("n").alias("_n"))
-        .where(F.col("_n") < exact_below)
-        .select(*SERIES, "year", F.lit(True).alias("_small"))
-    )
-    b = b.join(broadcast_if_small(sizes, 5_000_000), [*SERIES, "year"], "left")
-    small = F.col("_small").isNotNull()
-    ps = [0.5, 0.95, 0.98]
-    out = b.groupBy(*SERIES, "year").agg(
-        F.percentile_approx(F.when(~small, F.col("valor")), ps, accuracy).alias("pa"),
-        F.percentile(F.when(small, F.col("valor")), ps).alias("pe"),
-        F.count("valor").alias("n_readings"),
+    groups = b.groupBy(*SERIES, "year").agg(
+        F.kll_sketch_agg_double("valor", F.lit(sketch_size)).alias("sketch"), F.count("valor").alias("n_readings")
     )
-    out = out.select(*SERIES, "year", *[F.coalesce(F.col("pe")[i], F.col("pa")[i]).alias(n)
-                                        for i, n in enumerate(["p50", "p95", "p98"])], "n_readings")
+    ranks = F.array(*[F.lit(i / 1000) for i in range(1001)])
+    read = groups.select(*SERIES, "year", "n_readings", F.kll_sketch_get_quantile_double("sketch", ranks).alias("q"))
+
+    def percentile(p: float) -> F.Column:
+        place = F.lit(p) * (F.col("n_readings") - 1)
+        below = F.floor(place)
+        value = lambda i: F.get("q", F.round((i + 0.5) / F.col("n_readings") * 1000).cast("int"))
+        low, high = value(below), value(F.least(below + 1, F.col("n_readings") - 1))
+        return low + (high - low) * (place - below)
+
+    out = read.select(*SERIES, "year", percentile(0.5).alias("p50"), percentile(0.95).alias("p95"),
+                      percentile(0.98).alias("p98"), "n_readings")
     return conform(
         out, "codi_eoi bigint, magnitud bigint, year int, p50 double, p95 double, p98 double, n_readings bigint"
     )

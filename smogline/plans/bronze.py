@@ -105,12 +105,17 @@ def bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         export = ensure_parallelism(read_export(spark, path))
         return bronze_of(export).sortWithinPartitions("codi_eoi", "magnitud", "data_hora")
 
-    return stored_table(spark, "bronze", [path], build, version="3")
+    return stored_table(spark, "ordered-bronze", [path], build, version="3")
 
 
 def bronze_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table: one repaired, timestamped row per present hourly reading."""
-    return bronze_rows(spark, data_dir).select(*BRONZE_COLUMNS)
+    """The bronze table: one repaired, timestamped row per present hourly reading.
+
+    It is published with its 16 columns alone; ``bronze_rows`` is the working copy that also
+    knows the order of the export's rows.
+    """
+    rows = lambda: bronze_rows(spark, data_dir).select(*BRONZE_COLUMNS)
+    return stored_table(spark, "bronze", [table_path(data_dir, EXPORT)], rows, version="4")
 
 
 def write_bronze(spark: SparkSession, export_path: str, output_path: str, *, mode: str = "errorifexists") -> None:
@@ -247,12 +252,10 @@ SELECT {", ".join(BRONZE_COLUMNS)} FROM bronze"""
 
 
 def export_prefix(spark: SparkSession, data_dir: str, n_blocks: int = 99, block_bytes: int = 50 * 1024 * 1024) -> DataFrame:
-    """Bronze built from only the first ``n_blocks`` blocks of ``block_bytes`` of the export file.
+    """Bronze built from only the first ``n_blocks`` blocks of ``block_bytes`` of the export.
 
-    The cap keeps rows of the input splits that start within the first
-    ``n_blocks * block_bytes`` bytes of their file; the cut falls on split
-    boundaries, and with the default cap the export's files are read whole
-    at these sizes.
+    The export's files count in the order of their paths; the cut falls on the boundaries of
+    Spark's input splits.
     """
     from smogline.sources.csv_export import first_blocks
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from smogline.functions.geo import make_point
 from smogline.operators.spatial import connected_components, nearest_k, pairs_within
 from smogline.plans.aggregates import annual_station_means
-from smogline.plans.bronze import bronze_rows
+from smogline.plans.bronze import bronze_build, bronze_rows
 from smogline.plans.common import SERIES, bronze, hourly_values
 from smogline.schema import GEO_COLUMNS, ORDER_COLUMNS
-from smogline.session import broadcast_if_small, conform, stored_table, work_dir
+from smogline.session import broadcast_if_small, conform, stored_path, stored_table
 from smogline.sources.geoparquet import write_geoparquet
 from smogline.sources.tables import EXPORT, table_path
 
@@ -52,28 +52,19 @@ def write_geo(spark: SparkSession, bronze_path: str, output_path: str, *, n_file
     return written
 
 
-_GEO_PATHS: dict[str, set] = {}
-
-
-def geo_rows(spark: SparkSession, data_dir: str, n_files: int = 10) -> DataFrame:
-    """The geo table: bronze read back from its written table, with point geometry, in ``n_files`` files."""
-    path = table_path(data_dir, EXPORT)
+def geo_folder(spark: SparkSession, data_dir: str, n_files: int = 10) -> str | None:
+    """Folder of the geo table of the present export, written if need be; None without a shared work folder."""
 
     def build() -> DataFrame:
-        return to_geo(bronze_rows(spark, data_dir)).select(*GEO_COLUMNS).repartition(n_files)
+        return to_geo(bronze_build(spark, data_dir)).select(*GEO_COLUMNS).repartition(n_files)
 
-    df = stored_table(spark, f"geo{n_files}", [path], build, version="1")
-    files = df.inputFiles()
-    if files:
-        _GEO_PATHS.setdefault(data_dir, set()).add(files[0].rsplit("/", 1)[0])
-    return df
+    return stored_path(spark, f"geo{n_files}", [table_path(data_dir, EXPORT)], build, version="2")
 
 
-def geo_folder(spark: SparkSession, data_dir: str) -> str | None:
-    """Folder of the stored geo table of ``data_dir``, when a shared work folder exists."""
-    geo_rows(spark, data_dir)
-    folders = sorted(_GEO_PATHS.get(data_dir, set()))
-    return folders[0] if folders and work_dir(spark) is not None else None
+def geo_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geo table: the written bronze table with point geometry."""
+    folder = geo_folder(spark, data_dir)
+    return spark.read.parquet(folder) if folder else to_geo(bronze_build(spark, data_dir)).select(*GEO_COLUMNS)
 
 
 def geo_bronze_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +100,7 @@ def station_catalog_of(bronze_df: DataFrame) -> DataFrame:
 def catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, EXPORT)
     return stored_table(
-        spark, "catalog", [path], lambda: station_catalog_of(bronze_rows(spark, data_dir)).coalesce(1), version="1"
+        spark, "catalog", [path], lambda: station_catalog_of(bronze_rows(spark, data_dir)), version="2"
     )
 
 
@@ -158,13 +149,10 @@ def geo_series_lookup(spark: SparkSession, data_dir: str, glob: str | None = Non
     """
     from smogline.plans.series import NAMED, most_frequent_pair
 
-    if glob is None:
-        geo_rows(spark, data_dir)
-        folder = sorted(_GEO_PATHS.get(data_dir, set()))
-        if not folder:
-            raise RuntimeError("no stored geo table; pass a glob")
-        glob = f"{folder[0]}/part-*.parquet"
-    geo = spark.read.parquet(glob)
+    folder = geo_folder(spark, data_dir) if glob is None else None
+    if folder:
+        glob = f"{folder}/part-*.parquet"
+    geo = spark.read.parquet(glob) if glob else geo_rows(spark, data_dir)
     if station is None or pollutant is None:
         station, pollutant = most_frequent_pair(bronze(spark, data_dir), NAMED)
     out = geo.where((F.col("nom_estacio") == F.lit(station)) & (F.col("contaminant") == F.lit(pollutant)))

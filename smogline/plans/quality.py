@@ -124,14 +124,21 @@ def _trailing_zscores(window_hours: int, min_values: int, threshold: float):
         s2 = cs2[idx] - cs2[lo]
         with np.errstate(divide="ignore", invalid="ignore"):
             mean_d = s1 / n
-            var = (s2 - s1 * mean_d) / (n - 1)
-            std = np.sqrt(np.maximum(var, 0.0))
-            z = (d - mean_d) / std
-        keep = (n >= min_values) & (std > 0) & (np.abs(z) > threshold)
+            # Differences of long sums carry rounding noise, so they only narrow the search.
+            var = (s2 - s1 * mean_d - 1e-12 * cs2[-1]) / (n - 1)
+            far = np.abs(d - mean_d) > 0.999 * threshold * np.sqrt(np.maximum(var, 0.0))
+        rows = []
+        for i in np.flatnonzero((n >= min_values) & far):
+            window = v[lo[i] : i]
+            if window.min() < window.max():
+                mean, std = window.mean(), window.std(ddof=1)
+                if abs(v[i] - mean) > threshold * std:
+                    rows.append((i, mean, std))
+        at, means, stds = np.array(rows).reshape(-1, 3).T
+        at = at.astype(np.int64)
         return pd.DataFrame({
-            "codi_eoi": pdf["codi_eoi"].to_numpy()[keep], "magnitud": pdf["magnitud"].to_numpy()[keep],
-            "h": h[keep], "valor": v[keep], "window_mean": mean_d[keep] + shift, "window_std": std[keep],
-            "z": z[keep],
+            "codi_eoi": pdf["codi_eoi"].to_numpy()[at], "magnitud": pdf["magnitud"].to_numpy()[at],
+            "h": h[at], "valor": v[at], "window_mean": means, "window_std": stds, "z": (v[at] - means) / stds,
         })
 
     return score
@@ -142,8 +149,9 @@ def rolling_zscore_anomalies(spark: SparkSession, data_dir: str, window_days: in
     """Hourly values more than ``threshold`` sample deviations from their trailing ``window_days`` window.
 
     The trailing window [t - 30 days, t) of every hour is evaluated per
-    series with prefix sums in one Arrow-batched task per series, in
-    O(n log n); a SQL range frame would recompute 720 values for each row.
+    series in one Arrow-batched task per series: prefix sums find the hours that may be far
+    off, and only their windows are worked out in full.  A SQL range frame would recompute 720
+    values for each row.  A window of equal values has no deviation and flags nothing.
     """
     h = hourly_values(spark, data_dir).select(*SERIES, epoch_hours("data_hora").alias("h"), "value")
     scored = h.groupBy(*SERIES).applyInPandas(_trailing_zscores(window_days * 24, min_values, threshold), ZSCORE_SCHEMA)

@@ -83,6 +83,11 @@ STATIONS_SCHEMA = T.StructType(
     ]
 )
 
+MUNICIPALITIES_SCHEMA = (
+    "codi_ine long, municipi string, codi_comarca long, nom_comarca string, poblacio long, superficie_km2 double, "
+    "latitud double, longitud double"
+)
+
 # The portal's CSV header, in the order it ships, paired with the stored names.
 SOURCE_HEADER = (
     ["CODI EOI", "NOM ESTACIO", "DATA", "MAGNITUD", "CONTAMINANT", "UNITATS",

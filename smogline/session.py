@@ -85,12 +85,20 @@ def stored_table(
     """Return table ``name`` built by ``build()`` from ``inputs``, written once per input state.
 
     Without a shared work folder the built DataFrame is returned as it is.
-    The table is written under a unique temporary name and renamed into place
-    when complete, so readers never see a partial table.
+    """
+    path = stored_path(spark, name, inputs, build, version=version)
+    return build() if path is None else spark.read.parquet(path)
+
+
+def stored_path(spark: SparkSession, name: str, inputs: list[str], build, *, version: str = "1") -> str | None:
+    """Folder of table ``name`` for the present state of ``inputs``; None without a shared work folder.
+
+    A table that isn't there yet is written under a unique temporary name and renamed into
+    place when complete, so readers never see a partial table.
     """
     base = work_dir(spark)
     if base is None:
-        return build()
+        return None
     key = f"{name}-v{version}-{code_version()}-{input_fingerprint(spark, inputs)}"
     final = f"{base}/smogline-tables/{key}"
     with _LOCK:
@@ -103,7 +111,7 @@ def stored_table(
                 # Another writer finished first; its table is complete and identical.
                 if not fs.exists(jvm.org.apache.hadoop.fs.Path(final + "/_SUCCESS")):
                     raise RuntimeError(f"could not publish table {final}")
-        return spark.read.parquet(final)
+    return final
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -5,6 +5,9 @@ Columns are bound by header name, so any column order is accepted; a missing
 or unknown header column fails the read.  Numeric columns accept empty
 fields and the tokens ``NA`` and ``NaN`` as missing; any other non-numeric
 token fails the job.  Text is kept exactly as written.
+
+A record is one line, so that one large file is read by many tasks; a quoted line break
+leaves lines with too few fields, which fail the job too.
 """
 
 from __future__ import annotations
@@ -16,20 +19,24 @@ from pyspark.sql import types as T
 from smogline.schema import EXPORT_COLUMNS, EXPORT_SCHEMA, SOURCE_HEADER, SOURCE_TO_STORED
 
 MISSING_TOKENS = ["", "NA", "NaN"]
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _csv_reader(spark: SparkSession):
     return (
         spark.read.option("header", True)
-        .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("columnPruning", False)  # else fields aren't counted when few columns are asked for
         .option("encoding", "UTF-8")
     )
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed raw table (40 stored columns) from portal CSV files at ``path``."""
+def read_export_csv(spark: SparkSession, path: str, *, with_position: bool = False) -> DataFrame:
+    """Typed raw table (40 stored columns) from portal CSV files at ``path``.
+
+    With ``with_position``, ``src_file`` and ``src_row`` follow, which sort rows by file and line.
+    """
     header = _csv_reader(spark).csv(path).columns
     missing = [c for c in SOURCE_HEADER if c not in header]
     unknown = [c for c in header if c not in SOURCE_HEADER]
@@ -46,12 +53,20 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
             continue
         token = F.trim(c)
         value = token.try_cast(target)
-        bad = token.isNotNull() & ~token.isin(MISSING_TOKENS) & value.isNull()
+        bad = token.isNotNull() & ~token.isin(MISSING_TOKENS) & (value.isNull() | ~token.rlike(NUMBER))
         typed = F.when(bad, F.raise_error(F.concat(F.lit(f"non-numeric value in {src}: "), c)).cast(target)).when(
             token.isNull() | token.isin(MISSING_TOKENS), F.lit(None).cast(target)
         ).otherwise(value)
         cols.append(typed.alias(stored))
-    return raw.select(*cols).select(*EXPORT_COLUMNS)
+    if not with_position:
+        return raw.select(*cols).select(*EXPORT_COLUMNS)
+    # Tasks read splits in any order, but the lines of each split one after the other.
+    split = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
+    position = [
+        F.concat(F.col("_metadata.file_path"), F.lit("\t"), split).alias("src_file"),
+        F.monotonically_increasing_id().alias("src_row"),
+    ]
+    return raw.select(*cols, *position).select(*EXPORT_COLUMNS, "src_file", "src_row")
 
 
 def ingest_export_csv(spark: SparkSession, csv_path: str, output_path: str, *, mode: str = "errorifexists") -> DataFrame:
@@ -61,12 +76,19 @@ def ingest_export_csv(spark: SparkSession, csv_path: str, output_path: str, *, m
 
 
 def first_blocks(df: DataFrame, n_blocks: int = 99, block_bytes: int = 50 * 1024 * 1024) -> DataFrame:
-    """Rows of the input splits that start within the first ``n_blocks`` blocks of each file.
+    """Rows of the input splits that start within the first ``n_blocks`` blocks of the whole input.
 
-    The cut falls on Spark's split boundaries (``_metadata.file_block_start``).
-    Every split is still scheduled; the filter empties the later ones.
+    Files count one after the other in the order of their paths, and the cut falls on Spark's
+    split boundaries (``_metadata.file_block_start``).  Every split is still scheduled; the
+    filter empties the later ones.
     """
-    return df.where(F.col("_metadata.file_block_start") < F.lit(n_blocks * block_bytes))
+    path, left = F.col("_metadata.file_path"), n_blocks * block_bytes
+    files = df.select(path.alias("path"), F.col("_metadata.file_size").alias("size")).distinct().orderBy("path")
+    for file in files.toLocalIterator():  # ends with the file in which the cut falls
+        if left <= file["size"]:
+            return df.where((path < file["path"]) | ((path == file["path"]) & (F.col("_metadata.file_block_start") < left)))
+        left -= file["size"]
+    return df
 
 
 # DuckDB statement of the ingested table: the stored export with NaN read as null.

@@ -17,6 +17,7 @@ from smogline.schema import (
     EXPORT_COLUMNS,
     EXPORT_SCHEMA,
     POLLUTANTS_SCHEMA,
+    MUNICIPALITIES_SCHEMA,
     STATIONS_SCHEMA,
 )
 
@@ -24,6 +25,7 @@ EXPORT = "aq_daily_export"
 DELTA = "aq_export_delta"
 POLLUTANTS = "aq_pollutants"
 STATIONS = "aq_stations"
+MUNICIPALITIES = "aq_municipalities"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -71,3 +73,7 @@ def pollutants_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stations_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stations(spark, table_path(data_dir, STATIONS))
+
+
+def municipalities_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(MUNICIPALITIES_SCHEMA).parquet(table_path(data_dir, MUNICIPALITIES))

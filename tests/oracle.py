@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["aq_daily_export", "aq_export_delta", "aq_pollutants", "aq_stations"]
+TABLES = ["aq_daily_export", "aq_export_delta", "aq_pollutants", "aq_stations", "aq_municipalities"]
 
 
 def data_root() -> str:

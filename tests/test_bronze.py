@@ -185,3 +185,56 @@ def test_csv_ingest_rejects_bad_tokens_and_headers(spark, tmp_path):
     wrong.write_text(",".join(SOURCE_HEADER[:-1] + ["Extra"]) + "\n" + ",".join(row) + "\n", encoding="utf-8")
     with pytest.raises(ValueError):
         read_export_csv(spark, str(wrong))
+
+
+@pytest.mark.parametrize("token", ["nan", "inf", "1d", "2.5f", "Infinity", "0x10"])
+def test_csv_rejects_what_only_java_calls_a_number(spark, tmp_path, token):
+    from smogline.schema import SOURCE_HEADER
+    from smogline.sources.csv_export import read_export_csv
+
+    row = ["1", "A", "01/01/2024", "8"] + [""] * 8 + [token] + [""] * 27
+    (tmp_path / "bad.csv").write_text(",".join(SOURCE_HEADER) + "\n" + ",".join(row) + "\n", encoding="utf-8")
+    with pytest.raises(Exception, match="non-numeric"):
+        read_export_csv(spark, str(tmp_path / "bad.csv")).collect()
+
+
+def test_csv_rejects_a_quoted_line_break(spark, tmp_path):
+    from smogline.schema import SOURCE_HEADER
+    from smogline.sources.csv_export import read_export_csv
+
+    row = ["1", '"A\nB"', "01/01/2024", "8"] + [""] * 36
+    (tmp_path / "broken.csv").write_text(",".join(SOURCE_HEADER) + "\n" + ",".join(row) + "\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        read_export_csv(spark, str(tmp_path / "broken.csv")).select("codi_eoi").collect()
+
+
+def test_input_cap_counts_over_all_files(spark, tmp_path):
+    from smogline.sources.csv_export import first_blocks
+
+    for i in range(4):
+        spark.range(i * 10, i * 10 + 10).coalesce(1).write.parquet(str(tmp_path / f"n={i}"))
+    files = spark.read.parquet(*[str(tmp_path / f"n={i}") for i in range(4)])
+    sizes = [r[0] for r in files.select("_metadata.file_size", "_metadata.file_path").distinct().orderBy("file_path").collect()]
+    for n in range(1, 5):
+        for n_bytes in (sum(sizes[:n]), sum(sizes[:n]) - 1):
+            assert sorted(r.id for r in first_blocks(files, 1, n_bytes).collect()) == list(range(10 * n))
+    assert first_blocks(files, 99).count() == 40
+
+
+def test_written_bronze_has_its_columns_only(spark, small):
+    from smogline.schema import BRONZE_COLUMNS
+
+    stored = bronze.bronze_build(spark, small)
+    assert spark.read.parquet(stored.inputFiles()[0]).columns == BRONZE_COLUMNS
+
+
+def test_changed_export_gives_new_tables(spark, small, tmp_path):
+    from smogline.plans import geo
+
+    export = spark.read.parquet(f"{small}/aq_daily_export.parquet")
+    for part in ("nom_estacio is null or codi_eoi % 2 = 0", "codi_eoi % 2 = 1"):
+        export.where(part).write.mode("overwrite").parquet(str(tmp_path / "aq_daily_export.parquet"))
+        n = bronze.bronze_build(spark, str(tmp_path)).count()
+        assert geo.geo_bronze_build(spark, str(tmp_path)).count() == n
+        copy = geo.geo_folder(spark, str(tmp_path)) + "-geoparquet"
+        assert spark.read.parquet(copy).count() == n

@@ -84,3 +84,12 @@ def test_validation_quarantines_rejected_rows(spark, tmp_path):
 def test_export_checks_match_sql(spark, small, odd, name):
     for d in (small, odd):
         assert_same_rows(getattr(Q, name)(spark, d), getattr(Q, f"{name.upper()}_SQL"), d)
+
+
+def test_constant_window_has_no_outliers():
+    import pandas as pd
+
+    score = Q._trailing_zscores(720, 168, 4.0)
+    flagged = lambda values: score(pd.DataFrame({"codi_eoi": 1, "magnitud": 8, "h": range(len(values)), "value": values}))["h"].tolist()
+    assert flagged([50.0, 1.0] * 400 + [0.3] * 721 + [0.4]) == []  # thirty equal days and a step
+    assert flagged([1.0, 2.0] * 400 + [90.0]) == [800]
