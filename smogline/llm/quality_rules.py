@@ -80,7 +80,7 @@ def measures(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     split = texts.select(
         id_col,
         F.expr(f"filter(split(_text, '{SPACES}'), w -> w != '')").alias("_words"),
-        F.expr(r"filter(split(_text, '\n'), l -> trim(BOTH ' \t\n\u000B\f\r' FROM l) != '')").alias("_lines"),
+        F.expr(r"filter(split(_text, '\n'), l -> trim(BOTH ' \t\n\u000B\u000C\r' FROM l) != '')").alias("_lines"),
         (F.char_length("_text") - F.char_length(F.translate("_text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.char_length("_text") - F.char_length(F.replace("_text", F.lit("!"), F.lit("")))).cast("long").alias("n_exclamations"),
     )

@@ -62,6 +62,7 @@ def test_quality_counts(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.choice(["the", "é#", "b\n", "of", "\tc$", "\n"]) for _ in range(rng.randint(0, 90))) for _ in range(150)]
     texts += [None, "", " \n ", "one", "a b c d e f g h " * 50, " ".join(map(str, range(3000)))]
+    texts += ["one\n\f\ntwo\n\f\n \f", "f\nf\nff\none"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("n_words", F.lit("x"))
     got = {r.doc_id: r for r in quality_rules.judge(rows).collect()}
     for i, text in enumerate(texts):
@@ -72,7 +73,7 @@ def test_quality_counts(spark):
         lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
         r = got[i]
         assert (r.n_words, r.word_chars, r.n_symbols) == (len(words), len("".join(words)), len(re.findall(r"[#*$%&|<>]", text)))
-        assert (r.n_dup_lines, r.n_repeat_words) == (len(lines) - len(set(lines)), len(again))
+        assert (r.n_lines, r.n_dup_lines, r.n_repeat_words) == (len(lines), len(lines) - len(set(lines)), len(again))
         assert r.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
