@@ -27,6 +27,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never shown.
 HIDDEN = frozenset("script style template head title noscript iframe svg object".split())
+#: Elements that can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("title meta link base basefont bgsound script style noscript noframes template".split())
 #: A new one of these ends an open one of the same group.
 GROUPS = {"li": "li", "dt": "dl", "dd": "dl", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 #: A list or table keeps items of its own, so an item never ends one outside it.
@@ -60,7 +62,13 @@ class BlockParser(HTMLParser):
             self.blocks.append(Block(names, text, self.linked, any(w for _, _, w in self.stack)))
         self.parts, self.linked = [], 0
 
+    def _end_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self._close(lambda t: t == "head", frozenset())
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -98,6 +106,8 @@ class BlockParser(HTMLParser):
         self._close(lambda t: t == tag, frozenset())
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0

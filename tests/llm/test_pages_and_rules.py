@@ -45,10 +45,17 @@ def test_page_text(spark):
         '<html><head><title>No</title></head><body><nav><a href="/">Menu</a></nav><article><h1>A &amp; B</h1>'
         "<p><b>First\n  part<br>of it.<p>Second one is here.</p></article><script>no()</script><footer>&copy; Us. All of it.</footer></body></html>"
     )
-    rows = [(1, "u", page), (2, None, None), (None, "v", ""), (4, "w", "<p")]
+    rows = [(1, "u", page), (2, None, None), (None, "v", ""), (4, "w", "<p"), (5, "x", page.replace("</head><body>", ""))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("x"))
     got = {r.page_id: r.text for r in html_text.extract(pages).collect()}
-    assert got == {1: "A & B\nFirst part of it.\nSecond one is here.", 2: "", None: "", 4: ""}
+    article = "A & B\nFirst part of it.\nSecond one is here."
+    assert got == {1: article, 2: "", None: "", 4: "", 5: article}
+
+
+def test_heads_without_end_tag():
+    head = "<head><meta charset=utf-8><title>No</title>\n<noscript><p>no</p></noscript><template><p>no</p></template><style>no</style>"
+    for rest in ("<p>Text", "Text", "<b>Text</b>", "<br>Text", "</head>Text", "<body>Text"):
+        assert [b.text for b in html_text.page_blocks(head + rest)] == ["Text"]
 
 
 def test_page_labels_on_unseen_layouts():
