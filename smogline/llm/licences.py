@@ -3,12 +3,14 @@
 A softmax regression over words and word pairs is trained on the driver from the notices below,
 varied, and from ordinary paragraphs of the corpus as the unknown class.  Scoring is a plan of
 built-in functions: each distinct paragraph is scored once, by a join with the table of weights,
-and a prediction counts as confirmed when its words also match a notice of that family.
+and a prediction counts as confirmed when its words also match a notice of that family, and match
+it better than those of the others.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -51,10 +53,82 @@ NOTICES = {
         "All rights reserved.",
         "Copyright the authors. All rights reserved. No part of this publication may be reproduced without permission.",
     ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+        "The origin of this software must not be misrepresented; you must not claim that you wrote the original software.",
+        "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.",
+    ),
+    "Boost": (
+        "Distributed under the Boost Software License, Version 1.0. See accompanying file LICENSE_1_0.txt or copy at http://www.boost.org/LICENSE_1_0.txt",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license to use, reproduce, display, distribute, execute, and transmit the Software.",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+        "For more information, please refer to https://unlicense.org",
+    ),
+    "Eclipse": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0",
+        "The accompanying program is provided under the terms of this Eclipse Public License. Any use, reproduction or distribution of the program constitutes recipient's acceptance of this agreement.",
+    ),
+    "LGPL": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation.",
+    ),
+    "AGPL": (),
+    "Artistic": (),
+    "CDDL": ("The contents of this file are subject to the terms of the Common Development and Distribution License. You may not use this file except in compliance with the License.",),
+    "EUPL": (),
+    "Open Font": ("This Font Software is licensed under the SIL Open Font License, Version 1.1.",),
+    "WTFPL": ("Do What The Fuck You Want To Public License", "You just do what the fuck you want to."),
+}
+#: Names, versions and SPDX identifiers under which notices refer to a licence.
+NAMES = {
+    "MIT": (("MIT License", "", "MIT"),),
+    "Apache": (("Apache License", "2.0", "Apache-2.0"),),
+    "GPL": (("GNU General Public License", "3", "GPL-3.0-or-later"), ("GNU General Public License", "2", "GPL-2.0-only"), ("GNU GPL", "3", "GPL-3.0-only")),
+    "BSD": (("BSD License", "", "BSD-3-Clause"), ("BSD 2-Clause License", "", "BSD-2-Clause")),
+    "MPL": (("Mozilla Public License", "2.0", "MPL-2.0"),),
+    "ISC": (("ISC License", "", "ISC"),),
+    "zlib": (("zlib License", "", "Zlib"), ("zlib/libpng License", "", "zlib-acknowledgement")),
+    "Boost": (("Boost Software License", "1.0", "BSL-1.0"),),
+    "Unlicense": (("Unlicense", "", "Unlicense"),),
+    "Eclipse": (("Eclipse Public License", "2.0", "EPL-2.0"), ("Eclipse Public License", "1.0", "EPL-1.0")),
+    "LGPL": (("GNU Lesser General Public License", "3", "LGPL-3.0-or-later"), ("GNU Lesser General Public License", "2.1", "LGPL-2.1-only"), ("GNU LGPL", "3", "LGPL-3.0-only")),
+    "AGPL": (("GNU Affero General Public License", "3", "AGPL-3.0-or-later"), ("GNU AGPL", "3", "AGPL-3.0-only")),
+    "Artistic": (("Artistic License", "2.0", "Artistic-2.0"),),
+    "CDDL": (("Common Development and Distribution License", "1.0", "CDDL-1.0"),),
+    "EUPL": (("European Union Public Licence", "1.2", "EUPL-1.2"), ("EUPL", "1.2", "EUPL-1.1")),
+    "Open Font": (("SIL Open Font License", "1.1", "OFL-1.1"),),
+    "WTFPL": (("WTFPL", "2", "WTFPL"),),
 }
+#: Wordings that are alike for all licences, so that only the name tells two of them apart.
+WORDINGS = (
+    "Licensed under the {name}, version {version}.",
+    "This work is licensed under the {name}, version {version}.",
+    "Released under the {name} {version}.",
+    "This file is subject to the terms of the {name}, v. {version}.",
+    "SPDX-License-Identifier: {spdx}",
+)
+GNU_WORDINGS = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+    "This program is distributed in the hope that it will be useful, but without any warranty; without even the implied warranty of merchantability or fitness for a particular purpose. See the {name} for more details.",
+    "You should have received a copy of the {name} along with this program. If not, see http://www.gnu.org/licenses/",
+)
+for _family, _names in NAMES.items():
+    NOTICES[_family] += tuple(dict.fromkeys(
+        wording.format(name=name, version=version, spdx=spdx) if version else wording.partition(", v")[0].format(name=name, version="", spdx=spdx)
+        for name, version, spdx in _names
+        for wording in WORDINGS + (GNU_WORDINGS if name.endswith("General Public License") else ())
+    ))
 FAMILIES = (*NOTICES, "unknown")
 #: Share of a notice's or the paragraph's word pairs that must match to confirm a prediction.
 CONFIRMED = 0.5
+#: Words in a larger share of the ordinary paragraphs are common.
+COMMON = 0.01
 #: Ordinary paragraphs are taken from so many documents of at most so many bytes.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 400, 20_000
 
@@ -80,24 +154,27 @@ class Model(NamedTuple):
 def train(documents: DataFrame, text_col: str = "text", *, seed: int = 2, steps: int = 300) -> Model:
     """Fit the classifier, then calibrate it on held-out paragraphs.
 
-    Paragraphs of the corpus stand for the unknown class unless half of their word pairs are
-    in a notice.  Calibration divides all scores by the temperature with the least held-out loss.
+    Paragraphs of the corpus stand for the unknown class unless over half of their word pairs are
+    in a notice.  Words common in them, and pairs of such words, tell nothing and are left out.  Calibration divides all scores by the temperature with the least held-out loss.
     """
     rng = np.random.default_rng(seed)
     known = {g for texts in NOTICES.values() for t in texts for g in grams(t)}
     fitting = documents.where(F.octet_length(text_col) <= SAMPLE_BYTES).select(text_col).limit(SAMPLE_DOCUMENTS)
     lines = sorted({p for (text,) in fitting.collect() for p in text.split("\n") if p.strip()})
-    plain = [g for g in map(grams, lines) if sum(x in known for x in g) < len(g) / 2]
+    pairs = lambda found: [g for g in found if " " in g]
+    plain = [g for g in map(grams, lines) if 2 * sum(x in known for x in pairs(g)) <= len(pairs(g))]
+    seen = Counter(w for g in plain for w in g if " " not in w)
+    common = {w for w, n in seen.items() if n > max(3, COMMON * len(plain))}
     rows = [(g, len(NOTICES)) for g in plain]
     for family, texts in enumerate(NOTICES.values()):
         for text in texts:
             words = text.split()
-            for _ in range(40):  # quoted in part, or within other text
+            for _ in range(max(8, 120 // len(texts))):  # quoted in part, or within other text
                 a = int(rng.integers(0, max(1, len(words) // 3)))
                 varied = words[a:] if rng.random() < 0.5 else [w for w in words if rng.random() > 0.1]
                 around = plain[rng.integers(len(plain))][:6] if plain and rng.random() < 0.3 else []
                 rows.append(([*grams(" ".join(varied)), *around], family))
-    vocabulary = {g: n for n, g in enumerate(sorted(known))}
+    vocabulary = {g: n for n, g in enumerate(sorted(g for g in known if not common.issuperset(g.split())))}
     x = np.zeros((len(rows), len(vocabulary)), np.float32)
     for n, (found, _) in enumerate(rows):
         x[n, [vocabulary[g] for g in found if g in vocabulary]] = 1
@@ -106,9 +183,10 @@ def train(documents: DataFrame, text_col: str = "text", *, seed: int = 2, steps:
     weight = (1 / np.maximum(y.sum(0), 1))[y.argmax(1)]
     held = rng.random(len(rows)) < 0.2
     w, b = np.zeros((x.shape[1], y.shape[1]), np.float32), np.zeros(y.shape[1], np.float32)
+    fitted, wanted, weighs = x[~held], y[~held], weight[~held, None]
     for _ in range(steps):
-        d = (softmax(x[~held] @ w + b) - y[~held]) * weight[~held, None]
-        w -= 0.5 * (x[~held].T @ d + 1e-4 * w)
+        d = (softmax(fitted @ w + b) - wanted) * weighs
+        w -= 0.5 * (fitted.T @ d + 1e-4 * w)
         b -= 0.5 * d.sum(0)
     scores = x[held] @ w + b
     loss = lambda t: -(np.log(softmax(scores / t) + 1e-12) * y[held] * weight[held, None]).sum()
@@ -126,17 +204,16 @@ def scan(documents: DataFrame, model: Model | None = None, *, id_col: str = "doc
 
     A paragraph is a line, numbered from 0.  Rows are returned where some family is likelier
     than unknown; ``similarity`` is the largest share of word pairs in common with a notice of
-    the family, of the shorter side, and ``confirmed`` says whether it reaches a half.  Null and
-    empty texts have no notices; repeated rows are reported each; further columns are ignored.
+    the family, of the shorter side, and ``confirmed`` says whether it reaches a half and no
+    other family's notice matches the same words as well.  Null and empty texts have no notices; repeated rows are reported each; further columns are ignored.
     """
     spark = documents.sparkSession
     model = model or train(documents, text_col)
     lines = documents.select(F.col(id_col), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "notice"))
     # Without a word that speaks for a family more than for unknown, a paragraph is unknown.
     margin = model.weights[:, :-1] - model.weights[:, -1:]
-    telling = [g for g, m in zip(model.grams, margin) if " " not in g and m.max() > 0]
-    pairs_only = [g for g, m in zip(model.grams, margin) if " " in g and m.max() > 0]
-    telling = sorted({*telling, *(p.split(" ")[0] for p in pairs_only)})
+    # Each pair of the model has a word that the model knows by itself.
+    telling = sorted({w for g, m in zip(model.grams, margin) if m.max() > 0 for w in g.split()} & set(model.grams))
     words = F.split(F.lower("notice"), "[^a-z0-9]+")
     lines = lines.where(F.arrays_overlap(words, F.array(*map(F.lit, telling))))
     # The tables of weights and notices have the size of the list above.
@@ -155,15 +232,27 @@ def scan(documents: DataFrame, model: Model | None = None, *, id_col: str = "doc
         F.element_at(F.array(*map(F.lit, FAMILIES)), F.array_position("scores", top).cast("int")).alias("family"),
         (1 / F.aggregate("scores", F.lit(0.0), lambda a, s: a + F.exp(s - top))).alias("probability"),
     ).where(F.col("family") != "unknown")
-    texts = F.broadcast(spark.createDataFrame(
-        [(f, [[g for g in grams(t) if " " in g] for t in ts]) for f, ts in NOTICES.items()],
-        "family string, templates array<array<string>>",
+    templates = F.broadcast(spark.createDataFrame(
+        [([(f, [g for g in grams(t) if " " in g]) for f, ts in NOTICES.items() for t in ts],)],
+        "templates array<struct<of: string, pairs: array<string>>>",
     ))
     own = F.filter(grams_of(F.col("notice")), lambda g: g.contains(" "))
-    shares = F.transform("templates", lambda t: F.size(F.array_intersect(t, "own")) / F.greatest(F.lit(1), F.least(F.size(t), F.size("own"))))
-    named = best.join(texts, "family").withColumn("own", own).select(
-        "notice", "family", "probability", F.array_max(shares).alias("similarity")
+    matches = F.transform("templates", lambda t: F.struct(
+        t["of"].alias("of"), F.array_intersect(t["pairs"], "own").alias("shared"),
+        F.least(F.size(t["pairs"]), F.size("own")).alias("shorter"),
+    ))
+    matched = best.withColumn("own", own).crossJoin(templates).withColumn("matches", matches)
+    of_family = F.filter("matches", lambda m: m["of"] == F.col("family"))
+    matched = matched.select(
+        "notice", "family", "probability", "matches",
+        F.array_max(F.transform(of_family, lambda m: F.size(m["shared"]) / F.greatest(F.lit(1), m["shorter"]))).alias("similarity"),
+        F.array_max(F.transform(of_family, lambda m: F.struct(F.size(m["shared"]).alias("n"), m["shared"].alias("shared")))).alias("closest"),
     )
+    # A line may name two licences: only a notice that matches the same words is a rival.
+    rivalled = F.exists("matches", lambda m: (m["of"] != F.col("family")) & (F.size(m["shared"]) >= F.col("closest.n")) & (
+        2 * F.size(F.array_intersect(m["shared"], F.col("closest.shared"))) > F.col("closest.n")
+    ))
+    named = matched.select("notice", "family", "probability", "similarity", ((F.col("similarity") >= CONFIRMED) & ~rivalled).alias("confirmed"))
     return lines.join(named, "notice").select(
-        id_col, "paragraph", "notice", "family", "probability", "similarity", (F.col("similarity") >= CONFIRMED).alias("confirmed")
+        id_col, "paragraph", "notice", "family", "probability", "similarity", "confirmed"
     )

@@ -91,6 +91,29 @@ def test_licences(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in got} == {(1, 40, "MIT"), (2, 0, "Creative Commons")}
 
 
+def test_licences_in_other_words(spark):
+    notices = [
+        ("LGPL", "GNU Lesser General Public License, version 3"),
+        ("LGPL", "You can use this library under the GNU Lesser General Public License, version 2.1 or later."),
+        ("AGPL", "The server is licensed under the GNU Affero General Public License v3."),
+        ("GPL", "The tools are licensed under the GNU General Public License, version 2 or later."),
+        ("Eclipse", "Eclipse Public License - v 2.0"),
+        ("MPL", "Mozilla Public License Version 2.0"),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+        ("zlib", "2. Altered source versions must be plainly marked as such."),
+        ("Boost", "This library is distributed under the Boost Software License, Version 1.0."),
+        ("Unlicense", "This package is free and unencumbered software released into the public domain."),
+        ("MIT", "Copyright 2020 The Authors. Released under the MIT License."),
+        (None, "Licensed under the Open Software License, version 3.0."),
+        (None, "Sample Public License - v 2.0"),
+    ]
+    plain = "\n".join(f"The {a} of the {b} was seen in version {a} of this work." for a, b in zip(range(40), "abcdefgh" * 5))
+    assert not {text for _, text in notices} & {t for texts in licences.NOTICES.values() for t in texts}
+    rows = spark.createDataFrame([(-1, plain), *((i, text) for i, (_, text) in enumerate(notices))], "doc_id long, text string")
+    got = {r.doc_id: r.family for r in licences.scan(rows).where("confirmed").collect()}
+    assert got == {i: family for i, (family, _) in enumerate(notices) if family}
+
+
 @pytest.fixture(scope="module")
 def insults():
     """Made-up texts; every eighth holds made-up words that stand for insults."""
