@@ -129,8 +129,6 @@ FAMILIES = (*NOTICES, "unknown")
 CONFIRMED = 0.5
 #: Words in a larger share of the ordinary paragraphs are common.
 COMMON = 0.01
-#: Ordinary paragraphs are taken from so many documents of at most so many bytes.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 400, 20_000
 
 
 def grams(text: str) -> list[str]:
@@ -151,16 +149,28 @@ class Model(NamedTuple):
     bias: np.ndarray
 
 
-def train(documents: DataFrame, text_col: str = "text", *, seed: int = 2, steps: int = 300) -> Model:
+def sampled_texts(documents: DataFrame, text_col: str, most: int, most_bytes: int) -> list[str]:
+    """At most ``most`` distinct texts of the whole table, drawn by their hash, whatever the order of rows."""
+    share = min(1.0, 2 * most / max(1, documents.count()))
+    text, place = F.col(text_col).alias("text"), F.xxhash64(text_col)
+    drawn = documents.where(F.pmod(place, F.lit(1 << 30)) < int(share * (1 << 30))).where(F.octet_length(text_col) <= most_bytes)
+    return [r.text for r in drawn.select(text, place.alias("place")).distinct().orderBy("place", "text").limit(most).collect()]
+
+
+def train(
+    documents: DataFrame, text_col: str = "text", *, seed: int = 2, steps: int = 300, sample_documents: int = 400, sample_bytes: int = 20_000
+) -> Model:
     """Fit the classifier, then calibrate it on held-out paragraphs.
 
     Paragraphs of the corpus stand for the unknown class unless over half of their word pairs are
-    in a notice.  Words common in them, and pairs of such words, tell nothing and are left out.  Calibration divides all scores by the temperature with the least held-out loss.
+    in a notice.  Words common in them, and pairs of such words, tell nothing and are left out.
+    They come from a sample of at most ``sample_documents`` texts of at most ``sample_bytes`` bytes
+    each; a larger one knows more ordinary wordings and takes more of the driver's memory.  Calibration divides all scores by the temperature with the least held-out loss.
     """
     rng = np.random.default_rng(seed)
     known = {g for texts in NOTICES.values() for t in texts for g in grams(t)}
-    fitting = documents.where(F.octet_length(text_col) <= SAMPLE_BYTES).select(text_col).limit(SAMPLE_DOCUMENTS)
-    lines = sorted({p for (text,) in fitting.collect() for p in text.split("\n") if p.strip()})
+    texts = sampled_texts(documents, text_col, sample_documents, sample_bytes)
+    lines = sorted({p for text in texts for p in text.split("\n") if p.strip()})
     pairs = lambda found: [g for g in found if " " in g]
     plain = [g for g in map(grams, lines) if 2 * sum(x in known for x in pairs(g)) <= len(pairs(g))]
     seen = Counter(w for g in plain for w in g if " " not in w)

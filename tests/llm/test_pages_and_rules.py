@@ -114,6 +114,12 @@ def test_licences_in_other_words(spark):
     assert got == {i: family for i, (family, _) in enumerate(notices) if family}
 
 
+def test_licence_model_ignores_the_order_of_rows(spark):
+    rows = [(f"This {'file' if i < 450 else 'program'} was seen {i} times.",) for i in range(900)]
+    models = [licences.train(spark.createDataFrame(r, "text string"), steps=5) for r in (rows, rows[::-1])]
+    assert models[0].grams == models[1].grams and np.array_equal(models[0].weights, models[1].weights)
+
+
 @pytest.fixture(scope="module")
 def insults():
     """Made-up texts; every eighth holds made-up words that stand for insults."""
