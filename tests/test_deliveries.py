@@ -50,6 +50,17 @@ def test_a_late_batch_is_applied(spark, small, tmp_path):
     assert same(applier.winners(), once.winners())
 
 
+def test_rows_without_a_batch_are_quarantined(spark, small, tmp_path):
+    p = pollutants_of(spark, small)
+    lost = delta_of(spark, small).where("batch_id <= 10").withColumn("batch_id", F.lit(None).cast("long"))
+    applier = D.DeliveryApplier(spark, str(tmp_path / "state"))
+    for rows in (lost.limit(3), lost, lost):
+        applier.apply(rows, p)
+    kept = spark.read.parquet(str(tmp_path / "state" / "quarantine-without-batch"))
+    assert lost.count() > 3 and same(kept.select(*lost.columns), lost)
+    assert kept.where("reason = 'null_batch'").count() == lost.count() and applier.applied() == []
+
+
 def test_merge_replaces_whole_days(spark, small):
     merged = D.bronze_delta_merge(spark, small)
     w = D.winners_of(spark, small).select("codi_eoi", "magnitud", "day", F.col("batch_id").alias("wb"))
