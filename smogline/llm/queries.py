@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.llm import (
-    bpe, exact_dedup, html_text, licences, packing, quality_rules, simhash_dedup, substring_dedup, toxicity, warc,
+    bpe, exact_dedup, hard_negatives, html_text, licences, packing, quality_classifier, quality_rules, simhash_dedup,
+    substring_dedup, token_alignment, toxicity, warc,
 )
 from smogline.session import scratch_path
 from smogline.sources.tables import table_path
@@ -132,3 +133,29 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_held_out(doc_id: Column) -> Column:
+    """Documents held out when quality labels are learned."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, voted by labelled ones that are not held out."""
+    documents, labels = documents_of(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    model = quality_classifier.train(documents, labels.where(~quality_held_out(F.col("doc_id"))))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return quality_classifier.score(documents, model).select(
+        "doc_id", quality_held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in each document."""
+    files = _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model")
+    return token_alignment.align(documents_of(spark, data_dir), *files, with_groups=False)
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector, five for each of its five positives."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
