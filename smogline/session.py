@@ -17,6 +17,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,20 +58,25 @@ def code_version() -> str:
     return _CODE_VERSION[0]
 
 
+#: How file statuses are written out: path, whether it is a folder, and the rest with length and times.
+_STATUS = re.compile(r"path=(.*?); isDirectory=(true|false);(.*?)(?=FileStatus\{path=|$)", re.DOTALL)
+_SIZE_AND_TIME = re.compile(r"\b(?:length|modification_time)=\d+")
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of the files behind ``paths``: their names, sizes and modification times."""
     h = hashlib.sha1()
     for path in paths:
-        fs, p, _ = _hadoop_fs(spark, path)
-        statuses = fs.globStatus(p) or []
-        for st in statuses:
-            stack = [st]
-            while stack:
-                s = stack.pop()
-                if s.isDirectory():
-                    stack.extend(fs.listStatus(s.getPath()))
+        fs, p, jvm = _hadoop_fs(spark, path)
+        # A folder's files come over as one text, however many there are.
+        text = jvm.scala.runtime.ScalaRunTime.stringOf
+        listings = [text(fs.globStatus(p))]
+        while listings:
+            for name, is_folder, about in _STATUS.findall(listings.pop()):
+                if is_folder == "true":
+                    listings.append(text(fs.listStatus(jvm.org.apache.hadoop.fs.Path(name))))
                 else:
-                    h.update(f"{s.getPath().toString()}|{s.getLen()}|{s.getModificationTime()};".encode())
+                    h.update(f"{name}|{'|'.join(_SIZE_AND_TIME.findall(about))};".encode())
         h.update(f"#{path}".encode())
     return h.hexdigest()[:16]
 
@@ -82,23 +89,17 @@ def stored_table(
     *,
     version: str = "1",
 ) -> DataFrame:
-    """Return table ``name`` built by ``build()`` from ``inputs``, written once per input state.
-
-    Without a shared work folder the built DataFrame is returned as it is.
-    """
-    path = stored_path(spark, name, inputs, build, version=version)
-    return build() if path is None else spark.read.parquet(path)
+    """Return table ``name`` built by ``build()`` from ``inputs``, written once per input state."""
+    return spark.read.parquet(stored_path(spark, name, inputs, build, version=version))
 
 
-def stored_path(spark: SparkSession, name: str, inputs: list[str], build, *, version: str = "1") -> str | None:
-    """Folder of table ``name`` for the present state of ``inputs``; None without a shared work folder.
+def stored_path(spark: SparkSession, name: str, inputs: list[str], build, *, version: str = "1") -> str:
+    """Folder of table ``name`` for the present state of ``inputs``.
 
     A table that isn't there yet is written under a unique temporary name and renamed into
     place when complete, so readers never see a partial table.
     """
-    base = work_dir(spark)
-    if base is None:
-        return None
+    base = shared_dir(spark)
     key = f"{name}-v{version}-{code_version()}-{input_fingerprint(spark, inputs)}"
     final = f"{base}/smogline-tables/{key}"
     with _LOCK:
@@ -117,16 +118,49 @@ def stored_path(spark: SparkSession, name: str, inputs: list[str], build, *, ver
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared work folder for one job's outputs.
 
-    A session on a single machine that names no work folder gets a temporary one; on a
-    cluster ``spark.checkpoint.dir`` must name a folder that all executors share.
+    On a cluster ``spark.checkpoint.dir`` must name a folder that all executors share.
     """
-    base = work_dir(spark)
-    if base is None:
+    path = f"{shared_dir(spark)}/smogline-runs/{name}-{uuid.uuid4().hex}"
+    for made in _NOTED:
+        made.append(path)
+    return path
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared work folder; a session on a single machine that names none gets a temporary one."""
+    if work_dir(spark) is None:
         if not re.match(r"local(\[[^,]*\])?$", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="smogline-"))
-        base = work_dir(spark)
-    return f"{base}/smogline-runs/{name}-{uuid.uuid4().hex}"
+    return work_dir(spark)
+
+
+def table_name(path: str) -> str:
+    """A catalog name for a table kept in a folder that ``scratch_path`` named."""
+    return re.sub(r"\W", "_", path.rpartition("/")[2])
+
+
+#: Lists that take down the folders named by ``scratch_path``.
+_NOTED: list[list[str]] = []
+
+
+@contextmanager
+def noting_scratch(made: list[str]) -> Iterator[None]:
+    """Add to ``made`` every scratch folder that the enclosed steps name."""
+    _NOTED.append(made)
+    try:
+        yield
+    finally:
+        _NOTED.remove(made)
+
+
+def drop_scratch(spark: SparkSession, made: list[str]) -> None:
+    """Delete the scratch folders of steps whose results are no longer read, with their tables."""
+    while made:
+        path = made.pop()
+        spark.sql(f"DROP TABLE IF EXISTS {table_name(path)}")
+        fs, p, _ = _hadoop_fs(spark, path)
+        fs.delete(p, True)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
