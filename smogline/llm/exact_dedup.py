@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.session import scratch_path, written
+from smogline.session import scratch_path, table_name, written
 
 #: The characters that don't count when texts are compared: space, and tab to carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -65,11 +65,10 @@ class DigestIndex:
             F.min_by("id", F.struct(-F.col("n_chars"), F.col("id").isNull(), F.col("id"))).alias("keep_id"),
             F.count("*").alias("group_size"),
         )
-        if self.spark.catalog.tableExists(self.name):
-            known = self.spark.table(self.name)
-            self._append(groups.join(known.select("digest").hint("merge"), "digest", "left_anti"))
-        else:
-            self._append(groups)
+        if not self.spark.catalog.tableExists(self.name):
+            self._append(groups.limit(0))
+        known = self.spark.table(self.name)
+        self._append(groups.join(known.select("digest").hint("merge"), "digest", "left_anti"))
         known = self.spark.table(self.name)
         decided = written(groups.drop("keep_id").join(known.hint("merge"), "digest"), "text-groups")
         # Both sides are plain tables here, so adaptive execution can split a text that fills a partition.
@@ -85,4 +84,4 @@ class DigestIndex:
 def new_index(spark: SparkSession) -> DigestIndex:
     """An empty index in the shared work folder, for a corpus that is deduplicated once."""
     path = scratch_path(spark, "digest-index")
-    return DigestIndex(spark, "digests_" + path.rpartition("-")[2], path)
+    return DigestIndex(spark, table_name(path), path)

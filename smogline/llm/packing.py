@@ -17,6 +17,7 @@ from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark import TaskContext
@@ -71,6 +72,16 @@ def _as_bytes(ids: list[int]) -> bytes:
     return out.tobytes()
 
 
+def _narrowed(ids: bytes, id_bytes: int) -> bytes:
+    """32-bit ids in ``id_bytes`` bytes each; an id that doesn't fit is an error."""
+    if id_bytes == 4:
+        return ids
+    wide = np.frombuffer(ids, "<u4")
+    if wide.max(initial=0) >= 1 << 8 * id_bytes:
+        raise ValueError(f"token id {wide.max()} needs more than {id_bytes} bytes")
+    return wide.astype(f"<u{id_bytes}").tobytes()
+
+
 def byte_alphabet() -> list[str]:
     """The character that stands for each byte in byte-level vocabularies: printable Latin-1
     characters for themselves, those from 256 on for the other 68 values, in order."""
@@ -98,13 +109,14 @@ def token_pieces(
     text_col: str = "text",
     capacity: int = 1024,
     end_id: int = 2,
-    with_ids: bool = True,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Token ids of every whole text, cut into pieces of at most ``capacity`` ids.
 
     Returns (``id_col``, piece int, start long, length long, ids_crc32 long, token_ids binary),
-    the ids as little-endian unsigned 32-bit integers and their checksum.  Where only the layout
-    is planned, ``with_ids=False`` leaves the ids out, which are larger than the texts.  A document is its text's ids and then ``end_id``.
+    the ids as little-endian unsigned integers of ``id_bytes`` bytes: 4, 2 for vocabularies of up
+    to 65,536 entries, or 0 to leave them out where only the layout is planned.  The checksum is
+    always of 32-bit ids.  A document is its text's ids and then ``end_id``.
     Only documents over ``capacity`` are cut; their first piece takes the remainder, so all
     later ones are full.  A null or empty text is a document of ``end_id`` alone; null ids and
     repeated rows are packed like any other row; further columns are ignored.
@@ -112,6 +124,8 @@ def token_pieces(
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = documents.sparkSession.sparkContext.broadcast(f.read())
     end = _as_bytes([end_id])
+    if id_bytes not in (0, 2, 4):
+        raise ValueError("token ids take 2 or 4 bytes, or 0 to leave them out")
     chosen = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = chosen.schema["id"].dataType
     schema = T.StructType([
@@ -120,7 +134,7 @@ def token_pieces(
         T.StructField("start", T.LongType()),
         T.StructField("length", T.LongType()),
         T.StructField("ids_crc32", T.LongType()),
-        *([T.StructField("token_ids", T.BinaryType())] if with_ids else []),
+        *([T.StructField("token_ids", T.BinaryType())] if id_bytes else []),
     ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +146,7 @@ def token_pieces(
             def flush() -> pa.RecordBatch:
                 return pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array(length, pa.int64()), pa.array(checksum, pa.int64()), *([pa.array(data, pa.binary())] if with_ids else [])],
+                     pa.array(length, pa.int64()), pa.array(checksum, pa.int64()), *([pa.array(data, pa.binary())] if id_bytes else [])],
                     names=schema.names,
                 )
 
@@ -146,9 +160,9 @@ def token_pieces(
                     start.append(a)
                     length.append(b - a)
                     checksum.append(crc32(tokens[4 * a : 4 * b]))
-                    if with_ids:
-                        data.append(tokens[4 * a : 4 * b])
-                size += len(tokens) if with_ids else 0
+                    if id_bytes:
+                        data.append(_narrowed(tokens[4 * a : 4 * b], id_bytes))
+                size += len(tokens) if id_bytes else 0
                 if size > 8_000_000:
                     yield flush()
                     rows, piece, start, length, checksum, data, size = [], [], [], [], [], [], 0

@@ -33,16 +33,16 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
-    """Documents in sequences of at most 1024 tokens, one row for each piece."""
-    pieces = packing.token_pieces(documents, _vocabulary("byte_bpe_50k.json"), capacity=1024, end_id=2, with_ids=False)
-    placed = packing.pack(pieces, capacity=1024)
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+def pack_documents(documents: DataFrame, *, id_bytes: int) -> DataFrame:
+    """Documents in sequences of at most 1024 tokens, one row for each piece, with ``id_bytes`` for each token id."""
+    pieces = packing.token_pieces(documents, _vocabulary("byte_bpe_50k.json"), capacity=1024, end_id=2, id_bytes=id_bytes)
+    return packing.pack(pieces, capacity=1024)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in training sequences."""
-    return pack_documents(documents_of(spark, data_dir))
+    """Where each piece of all documents lies in training sequences."""
+    placed = pack_documents(documents_of(spark, data_dir), id_bytes=0)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

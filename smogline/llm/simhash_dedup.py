@@ -32,6 +32,10 @@ MAX_SHARDS = 8192
 SAMPLE_PER_SHARD = 40
 #: Blocks of so many fingerprints are compared in full.
 BLOCK = 192
+#: From this size on, a block that no split makes smaller is linked through its fingerprints' neighbours.
+DENSE = 2048
+#: The neighbours of so many fingerprints are held at a time.
+AT_ONCE = 250_000
 
 
 def simhash(text: bytes, shingle_words: int = 3, seed: int = 42) -> int:
@@ -133,13 +137,42 @@ def nearest_labels(points: np.ndarray, reach: int) -> np.ndarray:
             return labels
 
 
+def links_of_dense(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (a, b) that join all distinct points within two bits, directly or in chains.
+
+    Two such points share a neighbour at a distance of at most one bit from both, so it is enough
+    to join the points around each neighbour: 65 for each point, however dense the block is.
+    """
+    flips = np.append(np.uint64(0), np.uint64(1) << np.arange(64, dtype=np.uint64))
+    a, b = [], []
+    passes = 1 + len(points) // AT_ONCE  # neighbours are dealt out by their hash, so memory is bounded
+    for k in range(passes):
+        found = [(points ^ f, np.arange(len(points))) for f in flips]
+        if passes > 1:
+            chosen = [(n * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(passes) == k for n, _ in found]
+            found = [(n[c], at[c]) for (n, at), c in zip(found, chosen)]
+        near, at = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(near, kind="stable")
+        near, at = near[order], at[order]
+        same = np.flatnonzero(near[1:] == near[:-1])
+        a.append(at[same])
+        b.append(at[same + 1])
+    links = np.unique(np.sort(np.stack([np.concatenate(a), np.concatenate(b)]), axis=0), axis=1)
+    return links[1], links[0]
+
+
 def links_within(points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions (a, b) that join all distinct points within ``reach`` bits, directly or in chains.
 
-    At most one link for each point and block is given, however many neighbours it has.
+    Few links are given for each point, however many neighbours it has.
     """
     a, b = [], []
     for _, rows in VantageTree(points, reach, BLOCK).shards(points):
+        if len(rows) >= DENSE and reach == 2:
+            first, second = links_of_dense(points[rows])
+            a.append(rows[first])
+            b.append(rows[second])
+            continue
         first = rows[nearest_labels(points[rows], reach)]
         linked = first != rows
         a.append(rows[linked])
@@ -159,22 +192,17 @@ def near_duplicates(
     """
     marks = written(fingerprints(documents, id_col=id_col, text_col=text_col, shingle_words=shingle_words), "fingerprints")
     # From here on each distinct fingerprint counts once, so copies of a text cost nothing.
-    distinct = written(
-        marks.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")).select("fingerprint", "first_id"),
-        "distinct-fingerprints",
-    )
-    components = connected_components(_links(distinct.where("first_id is not null"), max_bits))
-    named = written(
-        distinct.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-            "fingerprint", F.coalesce("component", "first_id").alias("component_id")
-        ),
-        "fingerprint-components",
-    )
+    distinct = written(marks.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "distinct-fingerprints")
+    components = connected_components(_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    linked = written(distinct.join(components, "fingerprint"), "linked-fingerprints")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    alone = distinct.join(components, "fingerprint", "left_anti").select("fingerprint", F.col("first_id").alias("component_id"))
+    named = written(linked.join(smallest, "component").select("fingerprint", "component_id").unionByName(alone), "fingerprint-components")
     return marks.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
 def _links(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Links (a, b) between first ids that join all fingerprints within ``max_bits``."""
+    """Links (a, b) that join all fingerprints within ``max_bits``."""
     n = distinct.count()
     n_shards = min(MAX_SHARDS, 1 + n // SHARD_SIZE)
     share = min(1.0, n_shards * SAMPLE_PER_SHARD / max(n, 1))
@@ -186,17 +214,13 @@ def _links(distinct: DataFrame, max_bits: int) -> DataFrame:
         for batch in batches:
             points = batch.column("fingerprint").to_numpy().view(np.uint64)
             for shard, rows in tree.value.shards(points):
-                part = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), shard, np.int32)), *part.columns], names=["shard", "fingerprint", "first_id"]
-                )
+                part = [pa.array(np.full(len(rows), shard, np.int32)), batch.column("fingerprint").take(pa.array(rows))]
+                yield pa.RecordBatch.from_arrays(part, names=["shard", "fingerprint"])
 
     def linked(shard: pa.Table) -> pa.Table:
         points = shard.column("fingerprint").to_numpy().view(np.uint64)
         a, b = links_within(points, max_bits)
-        ids = shard.column("first_id").combine_chunks()
-        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
+        return pa.table({"a": pa.array(points[a].view(np.int64)), "b": pa.array(points[b].view(np.int64))})
 
-    id_type = distinct.schema["first_id"].dataType.simpleString()
-    sharded = distinct.mapInArrow(to_shards, f"shard int, fingerprint long, first_id {id_type}")
-    return sharded.groupBy("shard").applyInArrow(linked, f"a {id_type}, b {id_type}")
+    sharded = distinct.select("fingerprint").mapInArrow(to_shards, "shard int, fingerprint long")
+    return sharded.groupBy("shard").applyInArrow(linked, "a long, b long")

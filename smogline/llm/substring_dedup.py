@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from smogline.session import scratch_path
+from smogline.session import scratch_path, table_name
 
 #: {0, 1, 3} is a difference cover of the integers modulo 7: every remainder is a difference of two members.
 PERIOD, COVER = 7, (0, 1, 3)
@@ -217,7 +217,7 @@ def remove_repeats(
     n_shares = int(max(2 * cores, n_bytes // SHARE_BYTES))
 
     path = scratch_path(spark, "text-blocks")
-    name = "text_blocks_" + path.rpartition("-")[2]
+    name = table_name(path)
     # Rows without an id are spread by their text.
     block = F.pmod(F.hash(F.coalesce("id", F.xxhash64("text"))), F.lit(n_blocks)).alias("block")
     (

@@ -29,6 +29,8 @@ SKIPPABLE_FRAMES = range(0x184D2A50, 0x184D2A60)
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 #: The dictionary is trained on so many pages of at most so many bytes.
 SAMPLE_PAGES, SAMPLE_BYTES, DICTIONARY_BYTES = 400, 32_768, 65_536
+#: An archive ends with the record that brings it to this size; readers hold one archive at a time.
+ARCHIVE_BYTES = 48_000_000
 #: Payloads from this size on are stored once.
 SHARED_BYTES = 1000
 
@@ -71,7 +73,9 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 
 
 def write_archives(pages: DataFrame, path: str, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
-    """Write a record for each page to archives in the new folder ``path``, one file for each task.
+    """Write a record for each page to archives in the new folder ``path``.
+
+    Every archive is a file with a dictionary of its own, of bounded size but for a single huge page.
 
     Of pages with equal html of at least 1000 bytes the one with the largest id is stored whole
     and the others refer to it; smaller ones are all stored.  Null html is an empty payload, a
@@ -93,25 +97,27 @@ def write_archives(pages: DataFrame, path: str, *, id_col: str = "page_id", url_
     dictionary = pages.sparkSession.sparkContext.broadcast(train_dictionary(pages, html_col))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = dictionary.value
         compressor = zstandard.ZstdCompressor(
             level=3, write_checksum=True, dict_data=zstandard.ZstdCompressionDict(words) if words else None
         )
-        out, size = [struct.pack("<II", DICTIONARY_FRAME, len(words)) + words] if words else [], 0
+        head = struct.pack("<II", DICTIONARY_FRAME, len(words)) + words if words else b""
+        out, size = [head], 0
         for batch in batches:
             for page in zip(*batch.columns):
                 frame = compressor.compress(page_record(*(x.as_py() for x in page), date))
                 out.append(frame)
                 size += len(frame)
-                if size > 4_000_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["frame"])
-                    out, size = [], 0
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["frame"])
-
-    archived = rows.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
-    archived.write.option("lineSep", SEPARATOR).option("compression", "none").text(path)
+                if size >= ARCHIVE_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(out)], pa.binary())], names=["archive"])
+                    out, size = [head], 0
+        if size:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(out)], pa.binary())], names=["archive"])
+
+    archived = rows.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string"))
+    # One row is one whole archive, and each gets a file to itself.
+    archived.write.option("maxRecordsPerFile", 1).option("lineSep", SEPARATOR).option("compression", "none").text(path)
 
 
 def archive_records(data: bytes) -> Iterator[bytes | str]:

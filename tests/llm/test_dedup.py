@@ -86,6 +86,36 @@ def test_near_duplicates(spark, corpus, monkeypatch):
     assert simhash_dedup.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    marks = {"a": 0, "b": 3, "c": 15, "d": 255}
+    monkeypatch.setattr(simhash_dedup, "fingerprints", lambda documents, **_: documents.selectExpr("doc_id", "n AS fingerprint"))
+    rows = spark.createDataFrame([(7, marks["a"]), (None, marks["b"]), (5, marks["c"]), (2, marks["d"]), (None, 7 << 50)], "doc_id long, n long")
+    got = simhash_dedup.near_duplicates(rows, max_bits=2).collect()
+    assert {r.fingerprint: r.component_id for r in got} == {0: 5, 3: 5, 15: 5, 255: 2, 7 << 50: None}
+
+
+@pytest.mark.parametrize("at_once", [1000, 100_000])
+def test_dense_groups(monkeypatch, at_once):
+    monkeypatch.setattr(simhash_dedup, "AT_ONCE", at_once)
+    rng = np.random.default_rng(3)
+    bits = rng.integers(0, 19, (5000, 3)).astype(np.uint64)
+    points = np.unique((np.uint64(1) << bits).sum(axis=1) ^ (rng.integers(0, 4, 5000).astype(np.uint64) << np.uint64(40)))
+    a, b = simhash_dedup.links_of_dense(points)
+    assert (np.bitwise_count(points[a] ^ points[b]) <= 2).all()
+    near = np.argwhere(np.triu(np.bitwise_count(points[:, None] ^ points[None, :]) <= 2, 1))
+    root = list(range(len(points)))
+
+    def find(i):
+        while root[i] != i:
+            root[i] = root[root[i]]
+            i = root[i]
+        return i
+
+    for i, j in zip(a.tolist(), b.tolist()):
+        root[find(i)] = find(j)
+    assert len(near) > len(points) and all(find(i) == find(j) for i, j in near.tolist())
+
+
 def test_vantage_tree_parts_no_near_pair():
     rng = np.random.default_rng(1)
     points = rng.integers(0, 2**64, 1500, np.uint64)

@@ -1,12 +1,14 @@
 """Archives, page text, quality rules, licences, toxicity and the pipeline on small made-up rows."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
 
@@ -14,12 +16,18 @@ import corpus_pipeline
 from smogline.llm import html_text, licences, quality_rules, toxicity, warc
 
 
-def test_archives_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("many_files", [False, True])
+def test_archives_round_trip(spark, tmp_path, monkeypatch, many_files):
     same, small = "<p>é</p>" * 300, "<p>x</p>"
     pages = [(1, "http://a/\r\nX: y", same), (2, None, same), (3, "http://b", small), (4, "http://c", small), (5, "u", None), (None, "n", same)]
     pages += [(i, f"http://d/{i}", f"<html>{i}</html>" * i) for i in range(10, 40)]
     path = str(tmp_path / "archives")
+    if many_files:
+        monkeypatch.setattr(warc, "ARCHIVE_BYTES", 500)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 3)
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert (len(list(tmp_path.glob("archives/*.txt"))) > 6) == many_files
     got = {r.record_id: r for r in warc.read_archives(spark, path).collect()}
     assert len(got) == len(pages)
     for page_id, _, html in pages:
@@ -157,5 +165,14 @@ def test_pipeline_stages(spark, insults, tmp_path):
     clean = {i for i, _, x in insults if not x}
     assert len(clean - ids) <= 0.05 * len(clean) and len(ids & {i for i, _, x in insults if x}) <= 6
     assert counts[0] - counts[1] >= 34 and kept.where("doc_id is null").count() == 1
-    packed = corpus_pipeline.STAGES[-1][1](spark, kept, str(tmp_path))
-    assert packed.select("doc_id").distinct().count() == counts[-1]
+    packed = corpus_pipeline.STAGES[-1][1](spark, kept, str(tmp_path)).collect()
+    assert len({r.doc_id for r in packed}) == counts[-1]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    sequences = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        sequences[r.sequence_id] = sequences.get(r.sequence_id, []) + np.frombuffer(r.token_ids, "<u2").tolist()
+    assert max(map(len, sequences.values())) <= 1024
+    for doc in kept.collect():
+        pieces = sorted((r.piece, r.sequence_id, r.offset, r.length) for r in packed if r.doc_id == doc.doc_id)
+        ids = sum((sequences[s][o : o + n] for _, s, o, n in pieces), [])
+        assert ids[-1] == 2 and library.decode(ids[:-1], skip_special_tokens=False) == (doc.text or "")
