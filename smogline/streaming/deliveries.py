@@ -1,13 +1,11 @@
 """Structured Streaming jobs over the delivery feed.
 
 Deliveries are read as a file stream with a declared schema, and each job keeps its
-progress in a checkpoint folder.  The jobs only ever append: what a micro-batch adds stays
-valid whatever comes later, and readers merge the appended rows by the rule that decides
-between deliveries.  A micro-batch replayed after a stop therefore adds rows that change
-nothing, and no step can lose what an earlier one wrote.
+progress in a checkpoint folder.  A micro-batch replayed after a stop changes nothing, and no
+step can lose what an earlier one wrote.
 
-* ``ingest_deliveries``: day rows; ``streamed_readings`` gives the hourly readings of the
-  latest delivery of each station, pollutant and day.
+* ``ingest_deliveries``: appends to a delivery store, merges it and publishes the hourly
+  readings of the latest delivery of each station, pollutant and day.
 * ``daily_means_stream``: stateful per-day means with an event-time timeout, so a key's
   state is dropped once its day is past the lateness limit.
 * ``exceedance_alerts_stream``: each alert is written once; a replay finds its alerts
@@ -28,12 +26,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from smogline.functions.time import reading_timestamp
 from smogline.functions.values import is_missing
 from smogline.operators.reshape import unpivot_hours
-from smogline.plans.delta import KEY, classify_deliveries, pick_winners
+from smogline.operators.deliveries import KEY, classify_deliveries
 from smogline.schema import DELTA_SCHEMA, HOUR_COLUMNS
 from smogline.session import _hadoop_fs, broadcast_if_small
+from smogline.sources.delivery_store import DeliveryStore
 
-READINGS_COLUMNS = ["codi_eoi", "magnitud", "data_hora", "valor", "batch_id", "delivered_at"]
-DELIVERED_SCHEMA = T.StructType([*DELTA_SCHEMA.fields, T.StructField("day", T.DateType())])
+READINGS = "codi_eoi long, magnitud long, data_hora timestamp_ntz, valor double, batch_id long, delivered_at timestamp, day date"
 ALERTS = (
     "codi_eoi long, magnitud long, data_hora timestamp_ntz, valor double, threshold double, "
     "first_batch_id long, first_delivered_at timestamp, day date"
@@ -69,28 +67,25 @@ def _valid_rows(batch: DataFrame, pollutants: DataFrame) -> tuple[DataFrame, Dat
     return valid, rows.where(F.col("reason").isNotNull())
 
 
-def readings_of_winners(winners: DataFrame) -> DataFrame:
-    """One row per present hour of each winning day row; no metadata repair."""
-    long = unpivot_hours(winners.select(*KEY, "batch_id", "delivered_at", *HOUR_COLUMNS), drop_missing=True)
-    return long.withColumn("data_hora", reading_timestamp(F.col("day"), F.col("hour_slot"))).select(
-        *READINGS_COLUMNS, "day"
-    )
-
-
 def ingest_deliveries(spark: SparkSession, delta_path: str, pollutants: DataFrame, out_dir: str,
-                      checkpoint_dir: str, *, available_now: bool = True):
-    """Stream deliveries into ``out_dir``: valid day rows in ``deliveries``, and in ``quarantine``
-    the invalid ones with their reason, one folder per micro-batch."""
-    out = out_dir.rstrip("/")
+                      checkpoint_dir: str, *, available_now: bool = True, merge_every: int = 1):
+    """Stream deliveries into the delivery store at ``out_dir`` and upsert its hourly readings.
+
+    Every ``merge_every``-th micro-batch merges what was appended and publishes the readings; a
+    feed of many small files may merge less often.  Invalid rows go to the store's quarantine.
+    A micro-batch replayed after a stop finds its rows in the store and adds nothing.
+    """
+    store = DeliveryStore(spark, out_dir)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            valid, invalid = _valid_rows(batch, pollutants)
-            invalid.write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
-            pick_winners(valid).select(*DELIVERED_SCHEMA.names).write.mode("append").parquet(f"{out}/deliveries")
+            store.append(batch, pollutants)
         finally:
             batch.unpersist()
+        if (epoch + 1) % merge_every == 0:
+            store.merge()
+            store.publish_readings()
 
     writer = read_delivery_stream(spark, delta_path).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir
@@ -100,12 +95,13 @@ def ingest_deliveries(spark: SparkSession, delta_path: str, pollutants: DataFram
 
 
 def streamed_readings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Hourly readings of the deliveries streamed into ``out_dir``.
+    """The hourly readings table of the deliveries streamed into ``out_dir``, none if nothing was merged yet.
 
     The latest delivery of a station, pollutant and day alone gives that day's readings, so
     hours that it lacks are gone even if an earlier delivery had them.
     """
-    return readings_of_winners(pick_winners(read_appended(spark, f"{out_dir.rstrip('/')}/deliveries", DELIVERED_SCHEMA)))
+    store = DeliveryStore(spark, out_dir)
+    return store.readings() if store.hourly.newest() else spark.createDataFrame([], READINGS)
 
 
 def latest_per_series(readings: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ reruns change nothing, and restarts resume without loss or repeats."""
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from smogline.plans import streams
 from smogline.plans.bronze import bronze_build
 from smogline.schema import DELTA_SCHEMA
 from smogline.sources.tables import delta_of, pollutants_of
-from smogline.streaming.deliveries import exceedance_alerts_stream, ingest_deliveries, readings_of_winners, streamed_alerts, streamed_readings
+from smogline.sources.delivery_store import DeliveryStore, readings_of_winners
+from smogline.streaming.deliveries import exceedance_alerts_stream, ingest_deliveries, streamed_alerts, streamed_readings
 
 
 def same(a, b):
@@ -27,38 +30,64 @@ def test_one_winner_per_key_with_highest_batch(spark, small):
     assert w.join(top, D.KEY).where(F.col("batch_id") != F.col("top")).count() == 0
 
 
-def test_batch_by_batch_equals_one_shot_and_reruns_change_nothing(spark, small, tmp_path):
-    d = delta_of(spark, small)
-    p = pollutants_of(spark, small)
-    applier = D.DeliveryApplier(spark, str(tmp_path / "state"))
-    first = applier.apply(d.where("batch_id <= 10"), p)
-    assert first == sorted(r[0] for r in d.where("batch_id <= 10").select("batch_id").distinct().collect())
-    rest = applier.apply(d, p)
-    assert rest and min(rest) > max(first)
-    assert applier.apply(d, p) == []
-    cols = D.winners_of(spark, small).columns
-    assert same(applier.winners().select(*cols), D.winners_of(spark, small))
-
-
-def test_a_late_batch_is_applied(spark, small, tmp_path):
+@pytest.mark.parametrize("steps", [[36], [10, 36], [3, 3, 20, 36]])
+def test_snapshot_is_the_same_however_often_it_is_merged(spark, small, tmp_path, steps):
+    d, p = delta_of(spark, small), pollutants_of(spark, small)
+    store = DeliveryStore(spark, str(tmp_path / "store"))
+    for upto in steps:
+        store.append(d.where(F.col("batch_id") <= upto), p)
+        store.merge()
+    want = D.winners_of(spark, small)
+    assert same(store.snapshot().select(*want.columns), want)
+    assert store.append(d, p) == [] and store.merge() == 0
+    good = D.classify_deliveries(d, p).where("reason is null")
+    n = good.groupBy(*D.KEY).agg(F.sort_array(F.collect_set("batch_id")).alias("batches"))
+    assert same(store.snapshot().select(*D.KEY, "batches"), n)
+    assert store.quarantine().count() == d.count() - good.count()
+
+
+def test_late_rows_of_a_merged_batch_count(spark, small, tmp_path):
+    d, p = delta_of(spark, small).where("batch_id <= 9"), pollutants_of(spark, small)
+    store = DeliveryStore(spark, str(tmp_path / "store"))
+    store.append(d.where("batch_id <> 4 and (batch_id <> 7 or codi_eoi % 2 = 0)"), p)
+    store.merge()
+    assert store.append(d, p) and store.merge() and not store.append(d, p)
+    want = D.pick_winners(D.classify_deliveries(d, p).where("reason is null").withColumn("data", F.trim("data")).drop("reason"))
+    assert same(store.snapshot().select(*want.columns), want)
+
+
+def test_a_stop_at_any_point_loses_and_repeats_nothing(spark, small, tmp_path, monkeypatch):
     d, p = delta_of(spark, small), pollutants_of(spark, small)
-    applier = D.DeliveryApplier(spark, str(tmp_path / "state"))
-    ids = applier.apply(d.where("batch_id IN (2, 5)"), p)
-    assert ids == [2, 5] and applier.apply(d.where("batch_id <= 5"), p) == [b for b in (1, 3, 4) if d.where(F.col("batch_id") == b).count()]
-    once = D.DeliveryApplier(spark, str(tmp_path / "once"))
-    once.apply(d.where("batch_id <= 5"), p)
-    assert same(applier.winners(), once.winners())
+    store = DeliveryStore(spark, str(tmp_path / "store"))
+    store.append(d.where("batch_id <= 5"), p)
+    # Stopped after some of the batches were stored: the folders of the later ones vanish again.
+    stored = sorted(store.append(d, p))
+    for number in stored[3:]:
+        os.rename(tmp_path / f"store/deliveries/number={number}", tmp_path / f"lost-{number}")
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr("smogline.sources.published.json.dumps", stop)  # between writing and publishing
+        with pytest.raises(KeyboardInterrupt):
+            store.merge()
+    assert store.snapshots.newest() == 0
+    assert len(store.append(d, p)) == len(stored) - 3
+    store.merge()
+    want = D.winners_of(spark, small)
+    assert same(store.snapshot().select(*want.columns), want)
 
 
 def test_rows_without_a_batch_are_quarantined(spark, small, tmp_path):
     p = pollutants_of(spark, small)
     lost = delta_of(spark, small).where("batch_id <= 10").withColumn("batch_id", F.lit(None).cast("long"))
-    applier = D.DeliveryApplier(spark, str(tmp_path / "state"))
+    store = DeliveryStore(spark, str(tmp_path / "store"))
     for rows in (lost.limit(3), lost, lost):
-        applier.apply(rows, p)
-    kept = spark.read.parquet(str(tmp_path / "state" / "quarantine-without-batch"))
+        store.append(rows, p)
+    kept = store.quarantine()
     assert lost.count() > 3 and same(kept.select(*lost.columns), lost)
-    assert kept.where("reason = 'null_batch'").count() == lost.count() and applier.applied() == []
+    assert kept.where("reason = 'null_batch'").count() == lost.count()
 
 
 def test_merge_replaces_whole_days(spark, small):
