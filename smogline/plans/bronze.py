@@ -30,7 +30,8 @@ from smogline.schema import (
     ORDER_COLUMNS,
     POSITION_COLUMNS,
 )
-from smogline.session import conform, ensure_parallelism, stored_table
+from smogline.session import conform, ensure_parallelism, scratch_path, stored_table
+from smogline.sources.published import PublishedTable
 from smogline.sources.tables import EXPORT, export_of, read_export, table_path
 
 LONG_SPEC = (
@@ -123,6 +124,24 @@ def write_bronze(spark: SparkSession, export_path: str, output_path: str, *, mod
     bronze_of(read_export(spark, export_path)).select(*BRONZE_COLUMNS).write.mode(mode).parquet(output_path)
 
 
+def publish_by_month(bronze: DataFrame, table: PublishedTable) -> DataFrame:
+    """Replace ``table`` by bronze rows partitioned by year and month, and return it read back.
+
+    Rows are dealt out by ranges of month and station, so files are of like size, hold few
+    stations each and are sorted by them: reads of one period or station skip the rest.
+    """
+    order = ["year", "month", "codi_eoi"]
+    rows = bronze.withColumns({"year": F.year("data_hora"), "month": F.month("data_hora")})
+    table.publish(rows.repartitionByRange(*order).sortWithinPartitions(*order), partition_by=order[:2])
+    return table.read()
+
+
+def bronze_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze written by year and month, read back from the written table."""
+    table = PublishedTable(spark, scratch_path(spark, "bronze-by-month"))
+    return publish_by_month(bronze_build(spark, data_dir), table)
+
+
 def metadata_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The donor row used for each station and pollutant that has unnamed readings."""
     export = export_of(spark, data_dir)
@@ -250,6 +269,8 @@ BRONZE_CTE_SQL = bronze_cte_sql("SELECT *, row_number() OVER () - 1 AS src_row F
 BRONZE_SQL = f"""WITH {BRONZE_CTE_SQL}
 SELECT {", ".join(BRONZE_COLUMNS)} FROM bronze"""
 
+BRONZE_BY_MONTH_SQL = f"SELECT *, CAST(year(data_hora) AS INTEGER) AS year, CAST(month(data_hora) AS INTEGER) AS month FROM ({BRONZE_SQL})"
+
 
 def export_prefix(spark: SparkSession, data_dir: str, n_blocks: int = 99, block_bytes: int = 50 * 1024 * 1024) -> DataFrame:
     """Bronze built from only the first ``n_blocks`` blocks of ``block_bytes`` of the export.

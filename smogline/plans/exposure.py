@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smogline.functions.time import epoch_hours
 from smogline.plans.aggregates import ANNUAL_STATION_MEANS_SQL, annual_station_means
 from smogline.plans.bronze import BRONZE_CTE_SQL
+from smogline.operators.spatial import pairs_between
 from smogline.plans.common import SERIES, hourly_values, thresholds
 from smogline.plans.geo import STATION_CATALOG_SQL, station_catalog
 from smogline.session import broadcast_if_small, conform
@@ -141,3 +142,104 @@ SELECT t.codi_comarca, l.magnitud, l.year, sum(l.local_mean * t.poblacio) / sum(
        sum(t.poblacio) / (SELECT sum(poblacio) FROM towns c WHERE c.codi_comarca = t.codi_comarca) AS share_covered,
        sum(t.poblacio) / nullif(sum(t.superficie_km2), 0) AS people_per_km2
 FROM locals l JOIN towns t ON l.codi_ine = t.codi_ine GROUP BY 1, 2, 3"""
+
+
+def estimates_around(places: DataFrame, stations: DataFrame, means: DataFrame, radius_km: float) -> DataFrame:
+    """Level at each place as the mean of the stations within ``radius_km``, weighted by 1 / distance².
+
+    ``places`` and ``stations`` have ``id``, ``lat`` and ``lon``; ``means`` has a station's ``mean_valor`` for
+    each ``codi_eoi``, ``magnitud`` and ``year``.  Stations closer than 1 km count as 1 km away.
+    """
+    near = pairs_between(places, stations, radius_km).select(
+        F.col("id_a").alias("id"), F.col("id_b").alias("codi_eoi"), F.greatest("distance_km", F.lit(1.0)).alias("km")
+    )
+    weight = 1 / F.pow("km", F.lit(2.0))
+    found = means.join(broadcast_if_small(near), "codi_eoi").groupBy("id", "magnitud", "year").agg(
+        (F.sum(weight * F.col("mean_valor")) / F.sum(weight)).alias("mean"),
+        F.min("mean_valor").alias("low"), F.max("mean_valor").alias("high"),
+        F.count("*").alias("n_stations"), F.min("km").alias("nearest_km"),
+    )
+    # Rounding must not take a mean of equal values past them.
+    return found.withColumn("estimate", F.greatest("low", F.least("high", "mean"))).drop("mean", "low", "high")
+
+
+def municipality_pollution_map(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
+    """Annual level of each pollutant in every municipality with a station within reach, whatever its borders."""
+    towns = municipalities_of(spark, data_dir).where("codi_ine is not null").groupBy("codi_ine").agg(
+        F.min(F.struct("latitud", "longitud")).alias("p")
+    )
+    places = towns.select(F.col("codi_ine").alias("id"), F.col("p.latitud").alias("lat"), F.col("p.longitud").alias("lon")).dropna()
+    stations = station_catalog(spark, data_dir).select(F.col("codi_eoi").alias("id"), "lat", "lon").dropna()
+    found = estimates_around(places, stations, annual_station_means(spark, data_dir), radius_km)
+    return conform(
+        found.withColumnRenamed("id", "codi_ine"),
+        "codi_ine bigint, magnitud bigint, year int, estimate double, n_stations bigint, nearest_km double",
+    )
+
+
+_NEAR_SQL = """2 * 6371 * asin(sqrt(least(1, pow(sin(radians(c.lat - m.latitud) / 2), 2)
+        + cos(radians(m.latitud)) * cos(radians(c.lat)) * pow(sin(radians(c.lon - m.longitud) / 2), 2))))"""
+MUNICIPALITY_POLLUTION_MAP_SQL = f"""
+WITH near AS (
+    SELECT m.codi_ine, c.codi_eoi, greatest({_NEAR_SQL}, 1) AS km
+    FROM aq_municipalities m, ({STATION_CATALOG_SQL}) c WHERE {_NEAR_SQL} <= 50
+)
+SELECT n.codi_ine, a.magnitud, a.year,
+       greatest(min(a.mean_valor), least(max(a.mean_valor), sum(a.mean_valor / (km * km)) / sum(1 / (km * km)))) AS estimate,
+       count(*) AS n_stations, min(km) AS nearest_km
+FROM near n JOIN ({ANNUAL_STATION_MEANS_SQL}) a ON n.codi_eoi = a.codi_eoi GROUP BY 1, 2, 3"""
+
+
+def weighted_gini(rows: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
+    """Gini index of ``value`` over the rows of each group, each counting ``weight`` times.
+
+    The mean difference of all pairs follows from one sorted pass: between two neighbouring
+    values lies their difference times the weights below and above it.  Returns ``keys``, ``people``
+    (the summed weight), ``mean`` and ``gini``, null where the mean isn't above 0.
+    """
+    group = Window.partitionBy(*keys)
+    ordered = group.orderBy(value, weight)
+    gap = F.lead(value).over(ordered) - F.col(value)
+    below = F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).cast("double")
+    parts = rows.withColumns({"_gap": gap, "_below": below, "_all": F.sum(weight).over(group).cast("double")})
+    sums = parts.groupBy(*keys).agg(
+        F.sum(weight).alias("people"),
+        (F.sum(F.col(value) * F.col(weight)) / F.sum(weight)).alias("mean"),
+        F.sum(F.coalesce("_gap", F.lit(0.0)) * F.col("_below") * (F.col("_all") - F.col("_below"))).alias("_spread"),
+    )
+    people = F.col("people").cast("double")
+    return sums.select(*keys, "people", "mean", F.when(F.col("mean") > 0, F.col("_spread") / (people * people * F.col("mean"))).alias("gini"))
+
+
+def exposure_inequality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unequally people are exposed to each pollutant, year by year, and where most."""
+    people = municipalities_of(spark, data_dir).where("poblacio > 0").groupBy("codi_ine").agg(F.min("poblacio").alias("poblacio"))
+    rows = municipality_pollution_map(spark, data_dir).join(broadcast_if_small(people), "codi_ine")
+    keys = ["magnitud", "year"]
+    worst = rows.groupBy(*keys).agg(F.max_by("codi_ine", F.struct("estimate", -F.col("codi_ine"))).alias("most_exposed"))
+    found = weighted_gini(rows, keys, "estimate", "poblacio").join(worst, keys)
+    year_before = Window.partitionBy("magnitud").orderBy("year").rangeBetween(-1, -1)
+    return conform(
+        found.withColumnRenamed("mean", "mean_exposure").withColumn("prev_gini", F.max("gini").over(year_before)),
+        "magnitud bigint, year int, people bigint, mean_exposure double, gini double, prev_gini double, most_exposed bigint",
+    )
+
+
+EXPOSURE_INEQUALITY_TREND_SQL = f"""
+WITH x AS (
+    SELECT e.*, m.poblacio AS p FROM ({MUNICIPALITY_POLLUTION_MAP_SQL}) e JOIN aq_municipalities m ON e.codi_ine = m.codi_ine WHERE m.poblacio > 0
+),
+s AS (
+    SELECT magnitud, year, CAST(sum(p) AS BIGINT) AS people, sum(estimate * p) / sum(p) AS mean_exposure,
+           min_by(codi_ine, (-estimate, codi_ine)) AS most_exposed FROM x GROUP BY 1, 2
+),
+g AS (
+    SELECT a.magnitud, a.year, sum(CAST(a.p AS DOUBLE) * b.p * abs(a.estimate - b.estimate)) AS spread
+    FROM x a JOIN x b ON a.magnitud = b.magnitud AND a.year = b.year GROUP BY 1, 2
+),
+r AS (
+    SELECT s.*, CASE WHEN mean_exposure > 0 THEN spread / (2 * pow(CAST(people AS DOUBLE), 2) * mean_exposure) END AS gini
+    FROM s JOIN g ON s.magnitud = g.magnitud AND s.year = g.year
+)
+SELECT r.magnitud, r.year, r.people, r.mean_exposure, r.gini, b.gini AS prev_gini, r.most_exposed
+FROM r LEFT JOIN r b ON b.magnitud = r.magnitud AND b.year = r.year - 1"""

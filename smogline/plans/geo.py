@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogline.functions.geo import make_point
-from smogline.operators.spatial import connected_components, nearest_k, pairs_within
+from smogline.operators.components import connected_components
+from smogline.operators.spatial import nearest_k, pairs_within
 from smogline.plans.aggregates import annual_station_means
 from smogline.plans.bronze import bronze_build, bronze_rows
 from smogline.plans.common import SERIES, bronze, hourly_values
 from smogline.schema import GEO_COLUMNS, ORDER_COLUMNS
-from smogline.session import broadcast_if_small, conform, stored_path, stored_table
-from smogline.sources.geoparquet import write_geoparquet
+from smogline.session import _hadoop_fs, broadcast_if_small, conform, stored_path, stored_table
+from smogline.sources.geoparquet import read_geoparquet, write_geoparquet
 from smogline.sources.tables import EXPORT, table_path
 
 GEO_SPEC = (
@@ -52,8 +53,8 @@ def write_geo(spark: SparkSession, bronze_path: str, output_path: str, *, n_file
     return written
 
 
-def geo_folder(spark: SparkSession, data_dir: str, n_files: int = 10) -> str | None:
-    """Folder of the geo table of the present export, written if need be; None without a shared work folder."""
+def geo_folder(spark: SparkSession, data_dir: str, n_files: int = 10) -> str:
+    """Folder of the geo table of the present export, written if need be."""
 
     def build() -> DataFrame:
         return to_geo(bronze_build(spark, data_dir)).select(*GEO_COLUMNS).repartition(n_files)
@@ -63,8 +64,16 @@ def geo_folder(spark: SparkSession, data_dir: str, n_files: int = 10) -> str | N
 
 def geo_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geo table: the written bronze table with point geometry."""
-    folder = geo_folder(spark, data_dir)
-    return spark.read.parquet(folder) if folder else to_geo(bronze_build(spark, data_dir)).select(*GEO_COLUMNS)
+    return spark.read.parquet(geo_folder(spark, data_dir))
+
+
+def geoparquet_folder(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the geo table's GeoParquet copy, written if need be."""
+    target = geo_folder(spark, data_dir) + "-geoparquet"
+    fs, p, _ = _hadoop_fs(spark, target)
+    if not fs.exists(p):
+        write_geoparquet(geo_rows(spark, data_dir), target)
+    return target
 
 
 def geo_bronze_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,16 +82,13 @@ def geo_bronze_build(spark: SparkSession, data_dir: str) -> DataFrame:
     The geo table is written in 10 files from the written bronze table, and a
     GeoParquet copy with WKB points and the EPSG:4326 CRS is written beside it.
     """
-    geo = geo_rows(spark, data_dir)
-    folder = geo_folder(spark, data_dir)
-    if folder is not None:
-        from smogline.session import _hadoop_fs
+    geoparquet_folder(spark, data_dir)
+    return conform(geo_rows(spark, data_dir), GEO_SPEC)
+
 
-        target = folder + "-geoparquet"
-        fs, _, jvm = _hadoop_fs(spark, target)
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(target + "/_SUCCESS")):
-            write_geoparquet(geo, target)
-    return conform(geo, GEO_SPEC)
+def geoparquet_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geo table as other tools share it: read back from its GeoParquet files."""
+    return conform(read_geoparquet(spark, geoparquet_folder(spark, data_dir)), GEO_SPEC)
 
 
 def station_catalog_of(bronze_df: DataFrame) -> DataFrame:
@@ -149,10 +155,7 @@ def geo_series_lookup(spark: SparkSession, data_dir: str, glob: str | None = Non
     """
     from smogline.plans.series import NAMED, most_frequent_pair
 
-    folder = geo_folder(spark, data_dir) if glob is None else None
-    if folder:
-        glob = f"{folder}/part-*.parquet"
-    geo = spark.read.parquet(glob) if glob else geo_rows(spark, data_dir)
+    geo = spark.read.parquet(glob or f"{geo_folder(spark, data_dir)}/part-*.parquet")
     if station is None or pollutant is None:
         station, pollutant = most_frequent_pair(bronze(spark, data_dir), NAMED)
     out = geo.where((F.col("nom_estacio") == F.lit(station)) & (F.col("contaminant") == F.lit(pollutant)))
@@ -184,8 +187,8 @@ def stations_within_radius(spark: SparkSession, data_dir: str, radius_km: float
 def proximity_components(spark: SparkSession, data_dir: str, radius_km: float = 5.0) -> DataFrame:
     """Clusters of stations linked by chains of neighbours within ``radius_km``."""
     pts = positioned_stations(spark, data_dir)
-    edges = pairs_within(pts, radius_km).select(F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
-    labels = connected_components(pts.select("id"), edges)
+    linked = connected_components(pairs_within(pts, radius_km), "id_a", "id_b").withColumnRenamed("node", "id")
+    labels = pts.select("id").join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
     out = labels.join(sizes, "label").select(
         F.col("id").alias("codi_eoi"), F.col("label").alias("component_id"), "component_size"

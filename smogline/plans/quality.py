@@ -16,7 +16,7 @@ from smogline.functions.values import is_missing
 from smogline.operators.runs import gaps, interpolate, islands, with_hour_index
 from smogline.plans.common import SERIES, hourly_values, series_readings, thresholds
 from smogline.schema import EXPORT_COLUMNS, HOUR_COLUMNS
-from smogline.session import broadcast_if_small, conform, scratch_path, work_dir
+from smogline.session import broadcast_if_small, conform, scratch_path
 from smogline.sources.tables import export_of, pollutants_of
 
 
@@ -305,7 +305,7 @@ def validate_export(spark: SparkSession, export: DataFrame, pollutants: DataFram
 
 def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each load problem of the raw export and set rejected rows aside in a quarantine table."""
-    quarantine = scratch_path(spark, "export-quarantine") if work_dir(spark) else None
+    quarantine = scratch_path(spark, "export-quarantine")
     return validate_export(spark, export_of(spark, data_dir, with_position=False), pollutants_of(spark, data_dir),
                            quarantine)
 

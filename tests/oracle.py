@@ -9,9 +9,6 @@ import os
 
 import duckdb
 
-TABLES = ["aq_daily_export", "aq_export_delta", "aq_pollutants", "aq_stations", "aq_municipalities"]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -19,10 +16,11 @@ def data_root() -> str:
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(data_dir):
+        table, ending = os.path.splitext(name)
+        if ending == ".parquet":
+            path = os.path.join(data_dir, name)
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}{'/*.parquet' * os.path.isdir(path)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
