@@ -29,7 +29,7 @@ from smogline.session import scratch_path, table_name
 #: {0, 1, 3} is a difference cover of the integers modulo 7: every remainder is a difference of two members.
 PERIOD, COVER = 7, (0, 1, 3)
 #: Text that one block of documents should hold.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 10_000_000
 #: Text for each share of the hashes: about 8 million anchors of 4 bytes.
 SHARE_BYTES = 100_000_000
 #: Bytes whose words are hashed at a time; a slice ends with a word.

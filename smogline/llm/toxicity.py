@@ -126,10 +126,11 @@ def train(
     positive = sample.column("positive").to_numpy().astype(bool)
     if not positive.any() or not 0 < prior < 1:
         return Model(np.zeros(SIZE, np.float32), float(np.log(0.99 / 0.01)) * (1 if prior == 1 else -1))
-    positions = [np.frombuffer(x.as_py(), np.int32) for x in sample.column("positions")]
-    values = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in sample.column("counts")])
-    rows = np.repeat(np.arange(len(positions)), [len(p) for p in positions])
-    return fit(rows, np.concatenate(positions), values, positive, prior)
+    joined = lambda name, kind: np.frombuffer(b"".join(x.as_py() for x in sample.column(name)), kind)
+    lengths = [len(x.as_py()) // 4 for x in sample.column("positions")]
+    positions, values = joined("positions", np.int32), joined("counts", np.float32)
+    del sample, joined  # as large as the matrix made from it
+    return fit(np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), positions, values, positive, prior)
 
 
 class TokenScores(dict):
