@@ -216,7 +216,9 @@ def exposure_inequality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     people = municipalities_of(spark, data_dir).where("poblacio > 0").groupBy("codi_ine").agg(F.min("poblacio").alias("poblacio"))
     rows = municipality_pollution_map(spark, data_dir).join(broadcast_if_small(people), "codi_ine")
     keys = ["magnitud", "year"]
-    worst = rows.groupBy(*keys).agg(F.max_by("codi_ine", F.struct("estimate", -F.col("codi_ine"))).alias("most_exposed"))
+    # Equal levels differ in their last digits by the order in which they were summed; rounded, they tie.
+    level = F.struct(F.round("estimate", 9), -F.col("codi_ine"))
+    worst = rows.groupBy(*keys).agg(F.max_by("codi_ine", level).alias("most_exposed"))
     found = weighted_gini(rows, keys, "estimate", "poblacio").join(worst, keys)
     year_before = Window.partitionBy("magnitud").orderBy("year").rangeBetween(-1, -1)
     return conform(
@@ -231,7 +233,7 @@ WITH x AS (
 ),
 s AS (
     SELECT magnitud, year, CAST(sum(p) AS BIGINT) AS people, sum(estimate * p) / sum(p) AS mean_exposure,
-           min_by(codi_ine, (-estimate, codi_ine)) AS most_exposed FROM x GROUP BY 1, 2
+           min_by(codi_ine, (-round(estimate, 9), codi_ine)) AS most_exposed FROM x GROUP BY 1, 2
 ),
 g AS (
     SELECT a.magnitud, a.year, sum(CAST(a.p AS DOUBLE) * b.p * abs(a.estimate - b.estimate)) AS spread
