@@ -246,6 +246,7 @@ class PageMaker:
     COMMENTS = ("<section{}>", "<div{}>", "<ol{}>"), "comments comment replies discussion responses"
     HEADERS = ("<header{}>", "<div{}>"), "header masthead top brand"
     FOOTERS = ("<footer{}>", "<div{}>"), "footer bottom copyright legal"
+    GRIDS = ("<div{}>",), "wrapper container row col grid layout inner page site column outer wrap"
     ARTICLES = ("<article{}>", "<main{}>", "<div{}>", "<section{}>"), "article content post entry story body text main"
 
     def __init__(self, seed: int):
@@ -266,7 +267,9 @@ class PageMaker:
         tag = self.pick(tags)
         # Tags that say what they hold often come without a class; the others never do here.
         named = tag[1:-3] not in ("nav", "aside", "header", "footer", "article", "main") or self.rng.random() < 0.4
-        given = f' {self.pick(("class", "class", "id"))}="{self.pick(names.split())}"' if named else ""
+        # Some sites use names of their own, which tell nothing.
+        name = self.pick(names.split()) if self.rng.random() < 0.9 else self.words(1, 1)
+        given = f' {self.pick(("class", "class", "id"))}="{name}"' if named else ""
         return tag.format(given + mark) + inside + "</" + tag[1:].replace("{}", "")
 
     def links(self) -> str:
@@ -307,7 +310,14 @@ class PageMaker:
             (0.2, advert), (0.9, lambda: self.wrap(self.FOOTERS, f"&copy; {self.sentences(1, 3)}")),
         ]
         made = [[make() for share, make in parts if chance() < share] for parts in (before, after)]
-        return "<html><body>" + "".join(made[0]) + self.wrap(self.ARTICLES, inside) + "".join(made[1]) + "</body></html>"
+        body = self.wrap(self.ARTICLES, inside) if chance() < 0.8 else inside
+        # Grids hold the article alone, or what stands beside it as well.
+        if chance() < 0.4:
+            for _ in range(self.rng.integers(1, 4)):
+                body = self.wrap(self.GRIDS, body)
+                if made[1] and chance() < 0.3:
+                    body += made[1].pop(0)
+        return "<html><body>" + "".join(made[0]) + body + "".join(made[1]) + "</body></html>"
 
 
 def train(n_pages: int = 1500, epochs: int = 8, seed: int = 3) -> Labeller:

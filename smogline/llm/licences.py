@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogline.session import written
+
 #: Notices by family, as projects and publishers state them.
 NOTICES = {
     "MIT": (
@@ -143,6 +145,38 @@ def grams_of(text: Column) -> Column:
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.isNotNull())))
 
 
+#: What sets a line of a comment apart from its text.
+COMMENT_MARKS = r"^\s*(?://+|/\*+|\*+/|\*+|#+|--+|;+|%+|<!--+)?\s*|\s*(?:\*+/|--+>)?\s*$"
+#: Lines are wrapped at some width between these.
+NARROWEST, WIDEST = 64, 100
+
+
+def paragraphs_of(text: Column) -> Column:
+    """The paragraphs of a text, without comment marks, as structs of first line (from 0) and notice.
+
+    A line goes on in the next one if it breaks off inside a sentence, or if the next word had no
+    room left in it.  Longer lines than ``WIDEST`` aren't wrapped: each is a paragraph.
+    """
+    lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, COMMENT_MARKS, ""))
+
+    def goes_on(line: Column, following: Column) -> Column:
+        width = F.greatest(F.length(line), F.length(following))
+        full = F.length(line) + 1 + F.length(F.substring_index(following, " ", 1)) > F.greatest(width, F.lit(NARROWEST))
+        inside = (F.length(line) >= 40) & ~F.substring(line, -1, 1).isin(*".:;!?")
+        return (line != "") & (following != "") & (width <= WIDEST) & (full | inside)
+
+    def split(lines: Column) -> Column:
+        ends = F.filter(
+            F.sequence(F.lit(1), F.size(lines)),
+            lambda n: (n == F.size(lines)) | ~goes_on(F.get(lines, n - 1), F.coalesce(F.get(lines, n), F.lit(""))),
+        )
+        starts = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1))
+        return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("paragraph"), F.array_join(F.slice(lines, a + 1, b - a), " ").alias("notice")))
+
+    # Naming the lines in a lambda works them out once.
+    return F.element_at(F.transform(F.array(lines), split), 1)
+
+
 class Model(NamedTuple):
     grams: list[str]
     weights: np.ndarray  # a row for each gram, a column for each family
@@ -212,14 +246,15 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 def scan(documents: DataFrame, model: Model | None = None, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence notices in whole texts: (``id_col``, paragraph int, notice, family, probability, similarity, confirmed).
 
-    A paragraph is a line, numbered from 0.  Rows are returned where some family is likelier
+    A paragraph is a line with those in which it goes on (see ``paragraphs_of``), numbered by its
+    first line from 0.  Rows are returned where some family is likelier
     than unknown; ``similarity`` is the largest share of word pairs in common with a notice of
     the family, of the shorter side, and ``confirmed`` says whether it reaches a half and no
     other family's notice matches the same words as well.  Null and empty texts have no notices; repeated rows are reported each; further columns are ignored.
     """
     spark = documents.sparkSession
     model = model or train(documents, text_col)
-    lines = documents.select(F.col(id_col), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "notice"))
+    lines = documents.select(F.col(id_col), F.inline(paragraphs_of(F.col(text_col))))
     # Without a word that speaks for a family more than for unknown, a paragraph is unknown.
     margin = model.weights[:, :-1] - model.weights[:, -1:]
     # Each pair of the model has a word that the model knows by itself.
@@ -262,7 +297,11 @@ def scan(documents: DataFrame, model: Model | None = None, *, id_col: str = "doc
     rivalled = F.exists("matches", lambda m: (m["of"] != F.col("family")) & (F.size(m["shared"]) >= F.col("closest.n")) & (
         2 * F.size(F.array_intersect(m["shared"], F.col("closest.shared"))) > F.col("closest.n")
     ))
-    named = matched.select("notice", "family", "probability", "similarity", ((F.col("similarity") >= CONFIRMED) & ~rivalled).alias("confirmed"))
+    # Joined from a plain table, a notice that much of the corpus carries can be split.
+    named = written(
+        matched.select("notice", "family", "probability", "similarity", ((F.col("similarity") >= CONFIRMED) & ~rivalled).alias("confirmed")),
+        "licence-notices",
+    )
     return lines.join(named, "notice").select(
         id_col, "paragraph", "notice", "family", "probability", "similarity", "confirmed"
     )

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -73,6 +74,18 @@ def test_page_labels_on_unseen_layouts():
     assert np.mean([w == b.wanted for p, q in zip(pages, labels) for b, w in zip(p, q)]) > 0.97
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='wrapper'><div class='row'><div class='col-md-8'>", "</div></div></div>"), ("<div class='zz'>", "</div>"), ("<div>", "</div>"),
+])
+def test_articles_in_plain_wrappers(spark, start, end):
+    menu = "<div class='qq'><ul>" + "".join(f"<li><a href='/{i}'>Page {i}</a></li>" for i in range(5)) + "</ul></div>"
+    article = ["How rivers bend", *(f"Paragraph {i} tells how water wears away the outer bank. Sand settles on the inner one." for i in range(12))]
+    inside = f"<h1>{article[0]}</h1>" + "".join(f"<p>{p}</p>" for p in article[1:])
+    html = f"<html><body>{menu}{start}{inside}{end}<footer><p>&copy; Us. All rights reserved.</p></footer></body></html>"
+    got = html_text.extract(spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")).first()
+    assert got.text.split("\n") == article
+
+
 def test_quality_counts(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.choice(["the", "é#", "b\n", "of", "\tc$", "\n"]) for _ in range(rng.randint(0, 90))) for _ in range(150)]
@@ -122,6 +135,17 @@ def test_licences_in_other_words(spark):
     assert got == {i: family for i, (family, _) in enumerate(notices) if family}
 
 
+def test_wrapped_notices_are_found_once(spark):
+    plain = "\n".join(f"The {a} of the {b} was seen in version {a} of this work." for a, b in zip(range(40), "abcdefgh" * 5))
+    bsd, mit = licences.NOTICES["BSD"][1], licences.NOTICES["MIT"][2]
+    wrapped = lambda text, width, mark: "\n".join(mark + line for line in textwrap.wrap(text, width))
+    rows = [(0, plain)]
+    for width in (66, 72, 80, 96):
+        rows += [(1, f"/*\n{wrapped(bsd, width, ' * ')}\n */\nint x;"), (2, f"{wrapped(mit, width, '# ')}\n\n{plain}"), (3, f"{plain}\n\n{wrapped(bsd, width, '')}")]
+    got = licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).where("confirmed").collect()
+    assert sorted((r.doc_id, r.paragraph, r.family, r.notice) for r in got) == sorted(4 * [(1, 1, "BSD", bsd), (2, 0, "MIT", mit), (3, 41, "BSD", bsd)])
+
+
 def test_licence_model_ignores_the_order_of_rows(spark):
     rows = [(f"This {'file' if i < 450 else 'program'} was seen {i} times.",) for i in range(900)]
     models = [licences.train(spark.createDataFrame(r, "text string"), steps=5) for r in (rows, rows[::-1])]
