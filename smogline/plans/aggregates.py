@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogline.functions.time import month_start, sunday_week
+from smogline.operators.quantiles import exact_quantiles
 from smogline.plans.common import SERIES, bronze, hourly_values, series_readings, thresholds
 from smogline.session import broadcast_if_small, conform
 from smogline.sources.tables import pollutants_of
@@ -91,19 +92,13 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median, 95th and 98th percentiles (linear interpolation) and maximum per series and year.
-
-    ``percentile`` keeps a value-to-count map per group, so its state grows
-    with the distinct readings of a group, not with its row count.
-    """
-    b = series_readings(spark, data_dir).withColumn("year", F.year("data_hora"))
-    out = b.groupBy(*SERIES, "year").agg(
-        F.percentile("valor", [0.5, 0.95, 0.98]).alias("p"),
-        F.max("valor").alias("max_valor"),
-        F.count("valor").alias("n_readings"),
+    """Exact median, 95th and 98th percentiles (linear interpolation) and maximum per series and year."""
+    b = series_readings(spark, data_dir).select(*SERIES, F.year("data_hora").alias("year"), "valor")
+    keys = [*SERIES, "year"]
+    sizes = b.groupBy(*keys).agg(F.max("valor").alias("max_valor"), F.count("valor").alias("n_readings"))
+    out = sizes.join(exact_quantiles(b, keys, "valor", [0.5, 0.95, 0.98]), keys).select(
+        *keys, *[F.col("quantiles")[i].alias(n) for i, n in enumerate(["p50", "p95", "p98"])], "max_valor", "n_readings"
     )
-    out = out.select(*SERIES, "year", *[F.col("p")[i].alias(n) for i, n in enumerate(["p50", "p95", "p98"])],
-                     "max_valor", "n_readings")
     return conform(
         out,
         "codi_eoi bigint, magnitud bigint, year int, p50 double, p95 double, p98 double, "

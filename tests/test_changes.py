@@ -1,9 +1,10 @@
-"""Trends, contributions, scaled readings, surroundings and regional events against their DuckDB statements."""
+"""Trends, contributions, scaled readings, surroundings, regional events and versions of daily means against their DuckDB statements."""
 
+import numpy as np
 import pytest
 
 from oracle import assert_same_rows
-from smogline.plans import changes, surroundings
+from smogline.plans import changes, mixtures, surroundings, versions
 
 CASES = [
     (changes.seasonal_decomposition, changes.SEASONAL_DECOMPOSITION_SQL),
@@ -11,6 +12,7 @@ CASES = [
     (changes.robust_scaled_readings, changes.ROBUST_SCALED_READINGS_SQL),
     (surroundings.station_surroundings, surroundings.STATION_SURROUNDINGS_SQL),
     (surroundings.regional_pollution_events, surroundings.REGIONAL_POLLUTION_EVENTS_SQL),
+    (versions.daily_mean_versions, versions.DAILY_MEAN_VERSIONS_SQL),
 ]
 
 
@@ -19,3 +21,15 @@ CASES = [
 def test_matches_sql(spark, request, query, sql, folder):
     data_dir = request.getfixturevalue(folder)
     assert assert_same_rows(query(spark, data_dir), sql, data_dir)
+
+
+def test_sources_explain_most_of_what_daily_levels_leave(spark, small):
+    found = mixtures.pollution_source_profiles(spark, small).toPandas()
+    profile, strength = np.array(found.profile.tolist()), np.array(found.strength.tolist())
+    assert profile.shape == strength.shape == (len(found), 3)
+    assert np.isfinite(profile).all() and np.isfinite(strength).all() and min(profile.min(), strength.min()) >= 0
+    same = found.groupby(["codi_eoi", "day"]).actual.transform("mean")
+    left = ((found.actual - (profile * strength).sum(axis=1)) ** 2).sum()
+    assert left <= 0.5 * ((found.actual - same) ** 2).sum()
+    assert found.assign(p=found.profile.map(tuple)).groupby("magnitud").p.nunique().eq(1).all()
+    assert not found.duplicated(["codi_eoi", "magnitud", "day"]).any()
