@@ -154,22 +154,21 @@ NARROWEST, WIDEST = 64, 100
 def paragraphs_of(text: Column) -> Column:
     """The paragraphs of a text, without comment marks, as structs of first line (from 0) and notice.
 
-    A line goes on in the next one if it breaks off inside a sentence, or if the next word had no
-    room left in it.  Longer lines than ``WIDEST`` aren't wrapped: each is a paragraph.
+    A line goes on in the next one if it breaks off inside a sentence.  One that ends with a sentence
+    does so if the line before it broke off and the next word had no room left in it.  Longer lines than ``WIDEST`` aren't wrapped: each is a paragraph.
     """
     lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, COMMENT_MARKS, ""))
 
-    def goes_on(line: Column, following: Column) -> Column:
+    breaks_off = lambda line: (F.length(line) >= 40) & ~F.substring(line, -1, 1).isin(*".:;!?")
+
+    def goes_on(before: Column, line: Column, following: Column) -> Column:
         width = F.greatest(F.length(line), F.length(following))
         full = F.length(line) + 1 + F.length(F.substring_index(following, " ", 1)) > F.greatest(width, F.lit(NARROWEST))
-        inside = (F.length(line) >= 40) & ~F.substring(line, -1, 1).isin(*".:;!?")
-        return (line != "") & (following != "") & (width <= WIDEST) & (full | inside)
+        return (line != "") & (following != "") & (width <= WIDEST) & (breaks_off(line) | (full & breaks_off(before)))
 
     def split(lines: Column) -> Column:
-        ends = F.filter(
-            F.sequence(F.lit(1), F.size(lines)),
-            lambda n: (n == F.size(lines)) | ~goes_on(F.get(lines, n - 1), F.coalesce(F.get(lines, n), F.lit(""))),
-        )
+        at = lambda n: F.coalesce(F.get(lines, n), F.lit(""))
+        ends = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda n: (n == F.size(lines)) | ~goes_on(at(n - 2), at(n - 1), at(n)))
         starts = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1))
         return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("paragraph"), F.array_join(F.slice(lines, a + 1, b - a), " ").alias("notice")))
 
