@@ -16,7 +16,7 @@ from smogline.functions.values import is_missing
 from smogline.operators.runs import gaps, interpolate, islands, with_hour_index
 from smogline.plans.common import SERIES, hourly_values, series_readings, thresholds
 from smogline.schema import EXPORT_COLUMNS, HOUR_COLUMNS
-from smogline.session import broadcast_if_small, conform, scratch_path
+from smogline.session import broadcast_if_small, conform, scratch_path, written
 from smogline.sources.tables import export_of, pollutants_of
 
 
@@ -179,25 +179,52 @@ def _export_days(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("day").isNotNull())
 
 
+EXPORT_KEY = ["codi_eoi", "magnitud", "day"]
+_CONTENT = [c for c in EXPORT_COLUMNS if c not in EXPORT_KEY]
+
+
+def _rows_with_keys(days: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``days`` whose station, pollutant and day are in ``keys``; nulls match nulls."""
+    wanted = broadcast_if_small(keys.select(*[F.col(c).alias(f"_{c}") for c in EXPORT_KEY]))
+    return days.join(wanted, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in EXPORT_KEY], "left_semi")
+
+
+def _repeated_contents(days: DataFrame) -> DataFrame:
+    """Distinct contents (nulls equal, NaN equal) of the keys that occur more than once, with their ``rows``.
+
+    Keys are counted first, which moves three columns; only rows of repeated keys are compared whole.
+    """
+    keys = written(days.groupBy(*EXPORT_KEY).count().where(F.col("count") > 1), "repeated-keys")
+    return _rows_with_keys(days, keys).groupBy(*EXPORT_KEY, *_CONTENT).agg(F.count("*").alias("rows"))
+
+
 def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours with a reading per station, pollutant and exported day, and whether its rows disagree."""
+    """Hours with a reading per station, pollutant and exported day, and whether its rows disagree.
+
+    The hours of a row are the bits of one number.  Rows that hold different hours show in these
+    bits; readings are compared only where a day has several rows with the same hours.
+    """
     e = _export_days(spark, data_dir)
-    aggs = [F.count("*").alias("n_rows")]
-    for h in HOUR_COLUMNS:
-        present = ~is_missing(h)
-        aggs += [
-            F.max(present.cast("int")).alias(f"{h}_p"),
-            F.min(present.cast("int")).alias(f"{h}_a"),
-            F.min(F.when(present, F.col(h))).alias(f"{h}_lo"),
-            F.max(F.when(present, F.col(h))).alias(f"{h}_hi"),
-        ]
-    g = e.groupBy("codi_eoi", "magnitud", "day").agg(*aggs)
-    n_hours = sum(F.col(f"{h}_p") for h in HOUR_COLUMNS)
-    conflict = F.lit(False)
-    for h in HOUR_COLUMNS:
-        conflict = conflict | ((F.col(f"{h}_p") == 1) & (F.col(f"{h}_a") == 0)) | (F.col(f"{h}_lo") != F.col(f"{h}_hi"))
-    out = g.select("codi_eoi", "magnitud", "day", "n_rows", n_hours.alias("n_hours"),
-                   (n_hours / 24.0).alias("coverage"), F.coalesce(conflict, F.lit(False)).alias("conflicting"))
+    hours = sum(F.when(is_missing(h), 0).otherwise(1 << i) for i, h in enumerate(HOUR_COLUMNS))
+    days = written(
+        e.groupBy(*EXPORT_KEY).agg(
+            F.count("*").alias("n_rows"), F.bit_or(hours).alias("any_row"), F.bit_and(hours).alias("every_row")
+        ),
+        "covered-days",
+    )
+    alike = F.col("any_row") == F.col("every_row")
+    differs = [F.min(F.when(~is_missing(h), F.col(h))) != F.max(F.when(~is_missing(h), F.col(h))) for h in HOUR_COLUMNS]
+    differing = (
+        _rows_with_keys(e, days.where((F.col("n_rows") > 1) & alike))
+        .groupBy(*EXPORT_KEY)
+        .agg(F.array_contains(F.array(*differs), True).alias("differing"))
+        .where("differing")
+    )
+    n_hours = F.bit_count("any_row")
+    out = days.join(differing, EXPORT_KEY, "left").select(
+        *EXPORT_KEY, "n_rows", n_hours.alias("n_hours"), (n_hours / 24.0).alias("coverage"),
+        (~alike | F.col("differing").isNotNull()).alias("conflicting"),
+    )
     return conform(
         out,
         "codi_eoi bigint, magnitud bigint, day date, n_rows bigint, n_hours int, coverage double, conflicting boolean",
@@ -206,15 +233,11 @@ def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export keys (station, pollutant, day) delivered more than once: copies versus differing rows."""
-    e = _export_days(spark, data_dir)
-    # Distinct whole rows per key first (nulls equal, NaN equal), then per key.
-    variants = e.groupBy("codi_eoi", "magnitud", "day", *[c for c in EXPORT_COLUMNS if c not in ("codi_eoi", "magnitud")]).agg(
-        F.count("*").alias("_n")
-    )
-    aggs = [F.sum("_n").alias("n_rows"), F.count("*").alias("n_distinct")]
+    variants = _repeated_contents(_export_days(spark, data_dir))
+    aggs = [F.sum("rows").alias("n_rows"), F.count("*").alias("n_distinct")]
     for h in HOUR_COLUMNS:
         aggs += [F.count(h).alias(f"{h}_c"), F.min(h).alias(f"{h}_lo"), F.max(h).alias(f"{h}_hi")]
-    g = variants.groupBy("codi_eoi", "magnitud", "day").agg(*aggs).where(F.col("n_rows") > 1)
+    g = variants.groupBy(*EXPORT_KEY).agg(*aggs)
     # An hour differs when some rows hold it and others do not, or when its
     # values disagree (NaN equals NaN in Spark comparisons).
     n_diff = sum(
@@ -286,15 +309,15 @@ def validate_export(spark: SparkSession, export: DataFrame, pollutants: DataFram
     row_checks = [c for c in VALIDATION_CHECKS if c not in ("exact_repeat", "key_conflict")]
     counts = flagged.agg(*[F.sum(F.col(c).cast("long")).alias(c) for c in row_checks]).collect()[0].asDict()
     # Exact repeats: copies beyond the first of identical rows (nulls and NaN equal).
-    copies = export.groupBy(*EXPORT_COLUMNS).count()
-    counts["exact_repeat"] = copies.agg(F.sum(F.col("count") - 1)).collect()[0][0] or 0
     # Key conflicts: rows whose valid key has two or more distinct row contents.
-    keyed = flagged.where(~F.col("bad_date") & ~F.col("null_station") & ~F.col("null_pollutant"))
-    per_content = keyed.groupBy("codi_eoi", "magnitud", "day", *[c for c in EXPORT_COLUMNS if c not in ("codi_eoi", "magnitud")]).count()
-    per_key = per_content.groupBy("codi_eoi", "magnitud", "day").agg(
-        F.count("*").alias("variants"), F.sum("count").alias("rows")
+    per_key = _repeated_contents(export.withColumn("day", parse_day("data", trim=True))).groupBy(*EXPORT_KEY).agg(
+        F.count("*").alias("variants"), F.sum("rows").alias("rows")
     )
-    counts["key_conflict"] = per_key.where(F.col("variants") >= 2).agg(F.sum("rows")).collect()[0][0] or 0
+    valid = F.col("codi_eoi").isNotNull() & F.col("magnitud").isNotNull() & F.col("day").isNotNull()
+    counts |= per_key.agg(
+        F.sum(F.col("rows") - F.col("variants")).alias("exact_repeat"),
+        F.sum(F.when(valid & (F.col("variants") >= 2), F.col("rows"))).alias("key_conflict"),
+    ).collect()[0].asDict()
     if quarantine_path is not None:
         names = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in REJECTING_CHECKS]))
         rejected = flagged.where(F.size(names) > 0).select(*EXPORT_COLUMNS, names.alias("failed_checks"))

@@ -1,9 +1,8 @@
 """Station register checks and station-type history.
 
 The register (one row per station) and the type history (one interval per
-run of days with one type) are small next to the readings; they are joined
-to readings by equality on station and day, never by a range condition,
-so a station holding a large share of readings is spread over many tasks.
+run of days with one type) are small next to the readings.  Both are broadcast
+after a check of their size, so the readings stay where they are.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smogline.functions.time import parse_day
 from smogline.plans.common import bronze, hourly_values
-from smogline.session import broadcast_if_small, conform
+from smogline.session import broadcast_if_small, conform, written
 from smogline.sources.tables import export_of, stations_of
 
 STATION_LIMIT = 1_000_000
@@ -48,24 +47,22 @@ def station_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_with_station_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the station type valid on its date and the register's current type.
 
-    An interval stays in force until the next one starts, so the history is
-    expanded into one row per station and day up to the last reading day and
-    joined to the readings on (station, day).
+    An interval stays in force until the next one starts.  A station changes its type
+    rarely, so each reading is compared with few intervals.
     """
-    b = bronze(spark, data_dir).where(F.col("codi_eoi").isNotNull()).withColumn("_day", F.to_date("data_hora"))
-    hist = type_history_of(export_of(spark, data_dir, with_position=False))
-    last_day = b.agg(F.max("_day")).collect()[0][0]
+    b = bronze(spark, data_dir).where(F.col("codi_eoi").isNotNull())
     w = Window.partitionBy("codi_eoi").orderBy("valid_from")
-    hist = hist.withColumn(
-        "_until", F.coalesce(F.date_sub(F.lead("valid_from").over(w), 1), F.lit(last_day).cast("date"))
-    )
-    daily = hist.where(F.col("valid_from") <= F.col("_until")).select(
-        "codi_eoi", F.explode(F.sequence("valid_from", "_until")).alias("_day"), F.col("tipus_estacio").alias("type_asof")
+    intervals = type_history_of(export_of(spark, data_dir, with_position=False)).select(
+        F.col("codi_eoi").alias("_station"), "valid_from", F.lead("valid_from").over(w).alias("_next"),
+        F.col("tipus_estacio").alias("type_asof"),
     )
+    intervals = broadcast_if_small(written(intervals, "type-intervals"), STATION_LIMIT)
+    day = F.to_date("data_hora")
+    valid = (day >= F.col("valid_from")) & (F.col("_next").isNull() | (day < F.col("_next")))
     register = broadcast_if_small(
         stations_of(spark, data_dir).select("codi_eoi", F.col("tipus_estacio").alias("type_register")), STATION_LIMIT
     )
-    out = b.join(daily, ["codi_eoi", "_day"], "left").join(register, "codi_eoi", "left")
+    out = b.join(intervals, (F.col("codi_eoi") == F.col("_station")) & valid, "left").join(register, "codi_eoi", "left")
     return conform(
         out,
         "codi_eoi bigint, magnitud bigint, data_hora timestamp_ntz, valor double, type_asof string, type_register string",

@@ -79,14 +79,16 @@ def first_blocks(df: DataFrame, n_blocks: int = 99, block_bytes: int = 50 * 1024
     """Rows of the input splits that start within the first ``n_blocks`` blocks of the whole input.
 
     Files count one after the other in the order of their paths, and the cut falls on Spark's
-    split boundaries (``_metadata.file_block_start``).  Every split is still scheduled; the
-    filter empties the later ones.
+    split boundaries (``_metadata.file_block_start``).  Later files are never scheduled; of the
+    file with the cut, the filter empties the later splits.
     """
     path, left = F.col("_metadata.file_path"), n_blocks * block_bytes
     files = df.select(path.alias("path"), F.col("_metadata.file_size").alias("size")).distinct().orderBy("path")
     for file in files.toLocalIterator():  # ends with the file in which the cut falls
         if left <= file["size"]:
-            return df.where((path < file["path"]) | ((path == file["path"]) & (F.col("_metadata.file_block_start") < left)))
+            # Spark skips files only by a condition on nothing but the path, so it stands alone.
+            within = df.where(path <= file["path"])
+            return within.where((path < file["path"]) | (F.col("_metadata.file_block_start") < left))
         left -= file["size"]
     return df
 

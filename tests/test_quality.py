@@ -80,6 +80,27 @@ def test_validation_quarantines_rejected_rows(spark, tmp_path):
     assert sorted(x for r in q.collect() for x in r.failed_checks) == ["bad_date", "null_station", "unknown_pollutant"]
 
 
+def test_validation_counts_repeats_of_every_key(spark, tmp_path):
+    from smogline.schema import EXPORT_COLUMNS, EXPORT_SCHEMA
+
+    def row(codi, date, reading):
+        r = dict.fromkeys(EXPORT_COLUMNS)
+        r.update(codi_eoi=codi, magnitud=8, data=date, h01=reading)
+        return tuple(r[c] for c in EXPORT_COLUMNS)
+
+    # Made-up rows: copies without a station or a real date, a day written in two ways, equal NaN readings.
+    export = spark.createDataFrame(
+        [row(None, "01/01/2024", 1.0)] * 3 + [row(1, "never", 1.0)] * 2 + [row(None, "02/01/2024", v) for v in (1.0, 2.0)]
+        + [row(1, "03/01/2024", 1.0), row(1, " 03/01/2024", 1.0)] + [row(2, "03/01/2024", float("nan"))] * 2
+        + [row(3, "03/01/2024", 1.0)],
+        EXPORT_SCHEMA,
+    )
+    pollutants = spark.createDataFrame([(8,)], "magnitud bigint")
+    counts = {r.check: r.n_rows for r in Q.validate_export(spark, export, pollutants, str(tmp_path / "q")).collect()}
+    assert counts["exact_repeat"] == 2 + 1 + 1
+    assert counts["key_conflict"] == 2
+
+
 @pytest.mark.parametrize("name", ["metadata_conflicts", "conflicting_duplicates"])
 def test_export_checks_match_sql(spark, small, odd, name):
     for d in (small, odd):
