@@ -8,6 +8,7 @@ written in numpy and trained in seconds on pages composed from common layouts.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,8 +39,24 @@ PATH_SIZE, WORD_SIZE, HIDDEN_SIZE = 320, 32, 20
 FEATURES = PATH_SIZE + WORD_SIZE + 4
 
 
+class Buckets(dict):
+    """Places of names in a hashed vector."""
+
+    def __init__(self, size: int):
+        self.size = size
+
+    def __missing__(self, name: str) -> int:
+        if len(self) > 200_000:
+            self.clear()
+        place = self[name] = xxhash.xxh32_intdigest(name) % self.size
+        return place
+
+
+_NAMES, _WORDS = Buckets(PATH_SIZE), Buckets(WORD_SIZE)
+
+
 class Block(NamedTuple):
-    path: tuple[str, ...]  # tags, and class, id and role names, from the body to the text
+    path: int  # bits of the hashed tags, and class, id and role names, from the body to the text
     text: str
     linked: int  # characters inside links
     wanted: bool  # in a training page, whether it belongs to the article
@@ -50,7 +67,8 @@ class BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, tuple[str, ...], bool]] = []
+        # Open elements: tag, the path down to it, whether it lies in the marked article.
+        self.stack: list[tuple[str, int, bool]] = []
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.hidden = self.links = 0
@@ -58,8 +76,8 @@ class BlockParser(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            names = tuple(n for _, names, _ in self.stack for n in names)
-            self.blocks.append(Block(names, text, self.linked, any(w for _, _, w in self.stack)))
+            _, path, wanted = self.stack[-1] if self.stack else ("", 0, False)
+            self.blocks.append(Block(path, text, self.linked, wanted))
         self.parts, self.linked = [], 0
 
     def _end_head(self) -> None:
@@ -83,7 +101,10 @@ class BlockParser(HTMLParser):
             return
         given = dict(attributes)
         names = [n for k in ("class", "id", "role") for n in re.findall(r"[a-z]+", (given.get(k) or "").lower())]
-        self.stack.append((tag, (tag, *("." + n for n in names)), "data-article" in given))
+        _, path, wanted = self.stack[-1] if self.stack else ("", 0, False)
+        for name in (tag, *("." + n for n in names)):
+            path |= 1 << _NAMES[name]
+        self.stack.append((tag, path, wanted or "data-article" in given))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -121,30 +142,12 @@ def page_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-class Buckets(dict):
-    """Places of names in a hashed vector."""
-
-    def __init__(self, size: int):
-        self.size = size
-
-    def __missing__(self, name: str) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        place = self[name] = xxhash.xxh32_intdigest(name) % self.size
-        return place
-
-
-_NAMES, _WORDS = Buckets(PATH_SIZE), Buckets(WORD_SIZE)
-
-
 def describe(blocks: list[Block]) -> np.ndarray:
     """One row of features for each block."""
     out = np.zeros((len(blocks), FEATURES), np.float32)
-    places: dict[tuple[str, ...], np.ndarray] = {}  # blocks of a page share few paths
+    paths = np.frombuffer(b"".join(b.path.to_bytes(PATH_SIZE // 8, "little") for b in blocks), np.uint8)
+    out[:, :PATH_SIZE] = np.unpackbits(paths, bitorder="little").reshape(-1, PATH_SIZE)
     for row, block in zip(out, blocks):
-        if block.path not in places:
-            places[block.path] = np.array([_NAMES[n] for n in block.path], np.int64)
-        row[places[block.path]] = 1
         words = block.text.lower().split()
         counts = np.bincount(np.fromiter(map(_WORDS.__getitem__, words), np.int64, len(words)), minlength=WORD_SIZE)
         row[PATH_SIZE:-4] = counts / len(words)
@@ -344,6 +347,17 @@ def train(n_pages: int = 1500, epochs: int = 8, seed: int = 3) -> Labeller:
     return model
 
 
+def train_in_task(spark: SparkSession) -> Labeller:
+    """``train`` in a Spark task, where numpy keeps to the cores of the task.
+
+    With more threads it would spend most of its time on sharing out small matrices.
+    """
+    fit = F.udf(lambda: pickle.dumps(train().values), T.BinaryType())
+    model = Labeller()
+    model.values = pickle.loads(spark.range(1, numPartitions=1).select(fit()).first()[0])
+    return model
+
+
 def extract(pages: DataFrame, model: Labeller | None = None, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(``id_col``, ``url_col``, text) of each page: the article's blocks in order, one to a line.
 
@@ -351,7 +365,7 @@ def extract(pages: DataFrame, model: Labeller | None = None, *, id_col: str = "p
     empty or textless page gives an empty text; null ids and repeated rows are treated like any
     other row; further columns are ignored.
     """
-    shared = pages.sparkSession.sparkContext.broadcast((model or train()).values)
+    shared = pages.sparkSession.sparkContext.broadcast((model or train_in_task(pages.sparkSession)).values)
     chosen = pages.select(F.col(id_col), F.col(url_col), F.coalesce(F.col(html_col), F.lit("")).alias("_html"))
     schema = T.StructType([*chosen.schema[:2], T.StructField("text", T.StringType())])
 

@@ -67,6 +67,20 @@ def test_heads_without_end_tag():
         assert [b.text for b in html_text.page_blocks(head + rest)] == ["Text"]
 
 
+def test_deeply_nested_pages_stay_small():
+    blocks = html_text.page_blocks("<div class='a'>text" * 20_000)
+    assert len(blocks) == 20_000 and max(b.path.bit_length() for b in blocks) <= html_text.PATH_SIZE
+    assert html_text.describe(blocks[-2:]).sum(axis=1).min() > 0
+
+
+def test_pages_without_text_and_no_pages(spark):
+    schema = "page_id long, url string, html string"
+    model = html_text.Labeller()
+    rows = [(1, "u", None), (2, None, ""), (None, "u", "<p> </p>")]
+    assert [r.text for r in html_text.extract(spark.createDataFrame(rows, schema), model).collect()] == [""] * 3
+    assert html_text.extract(spark.createDataFrame([], schema), model).count() == 0
+
+
 def test_page_labels_on_unseen_layouts():
     model, maker = html_text.train(n_pages=600, epochs=6), html_text.PageMaker(77)
     pages = [html_text.page_blocks(maker.page()) for _ in range(200)]
