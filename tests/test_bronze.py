@@ -219,6 +219,12 @@ def test_input_cap_counts_over_all_files(spark, tmp_path):
         for n_bytes in (sum(sizes[:n]), sum(sizes[:n]) - 1):
             assert sorted(r.id for r in first_blocks(files, 1, n_bytes).collect()) == list(range(10 * n))
     assert first_blocks(files, 99).count() == 40
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))  # a task for each file
+    try:
+        assert first_blocks(files, 1, sum(sizes[:2])).rdd.getNumPartitions() == 2
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
 
 
 def test_written_bronze_has_its_columns_only(spark, small):
