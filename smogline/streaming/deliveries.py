@@ -34,17 +34,18 @@ from smogline.sources.delivery_store import DeliveryStore
 READINGS = "codi_eoi long, magnitud long, data_hora timestamp_ntz, valor double, batch_id long, delivered_at timestamp, day date"
 ALERTS = (
     "codi_eoi long, magnitud long, data_hora timestamp_ntz, valor double, threshold double, "
-    "first_batch_id long, first_delivered_at timestamp, day date"
+    "first_batch_id long, first_delivered_at timestamp, year int"
 )
 
 
-def read_delivery_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_delivery_stream(spark: SparkSession, path: str, bytes_per_trigger: int = 256 * 1024 * 1024) -> DataFrame:
     """The delivery feed at ``path`` (a folder of Parquet files or a single file) as a stream.
 
     A file stream watches a folder; a single file is read by watching its
-    folder with a filter on the file's name.
+    folder with a filter on the file's name.  A micro-batch takes the waiting files up to
+    ``bytes_per_trigger``: each has costs of its own, so a backlog of small files isn't taken one by one.
     """
-    reader = spark.readStream.schema(DELTA_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(DELTA_SCHEMA).option("maxBytesPerTrigger", bytes_per_trigger)
     fs, p, _ = _hadoop_fs(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
@@ -201,14 +202,16 @@ def exceedance_alerts_stream(spark: SparkSession, delta_path: str, pollutants: D
             (F.col("batch_id") == F.col("f.batch_id")) & (F.col("delivered_at") == F.col("f.delivered_at"))
         ).groupBy(*k, "threshold", "batch_id", "delivered_at").agg(F.max("valor").alias("valor")).select(
             *k, "valor", "threshold", F.col("batch_id").alias("first_batch_id"),
-            F.col("delivered_at").alias("first_delivered_at"), F.to_date("data_hora").alias("day"),
+            F.col("delivered_at").alias("first_delivered_at"), F.year("data_hora").alias("year"),
         )
         alerts = alerts.persist()
         try:
-            # Only the days at hand are read back, whether or not an earlier write of them was finished.
-            days = broadcast_if_small(alerts.select("day").distinct())
-            seen = streamed_alerts(spark, out).join(days, "day", "left_semi").select(*k)
-            alerts.join(seen, k, "left_anti").write.mode("append").partitionBy("day").parquet(f"{out}/alerts")
+            # Only the years at hand are read back, whether or not an earlier write of them was finished.
+            years = broadcast_if_small(alerts.select("year").distinct())
+            seen = streamed_alerts(spark, out).join(years, "year", "left_semi").select(*k)
+            # A year's alerts are few; by days or tasks they would lie in more files than can be listed quickly.
+            new = alerts.join(seen, k, "left_anti").repartition("year")
+            new.write.mode("append").partitionBy("year").parquet(f"{out}/alerts")
         finally:
             alerts.unpersist()
 
