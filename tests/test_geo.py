@@ -137,3 +137,12 @@ def test_wide_radius_far_north(spark):
     points = spark.createDataFrame([(1, 60.0, 0.0), (2, 60.0, 36.4), (3, 60.0, -100.0), (4, 89.5, 170.0), (5, 89.5, -10.0)], "id long, lat double, lon double")
     assert {(r.id_a, r.id_b) for r in pairs_within(points, 2000).collect()} == {(1, 2), (4, 5)}
     assert {(r.id_a, r.id_b) for r in pairs_within(points, 120).collect()} == {(4, 5)}
+
+
+def test_catalog_finds_first_readings_in_daily_rows(spark):
+    from rows import daily_rows
+
+    days = daily_rows(spark, [{"nom_estacio": "late", "h05": 1.0}, {"nom_estacio": "first", "h02": 2.0}, {"nom_estacio": "no readings"}])
+    catalog = geo.station_catalog_of(days)
+    assert [r.nom_estacio for r in catalog.collect()] == ["first"]
+    assert "Expand" not in catalog._jdf.queryExecution().toString()
