@@ -146,3 +146,16 @@ def test_catalog_finds_first_readings_in_daily_rows(spark):
     catalog = geo.station_catalog_of(days)
     assert [r.nom_estacio for r in catalog.collect()] == ["first"]
     assert "Expand" not in catalog._jdf.queryExecution().toString()
+
+
+def test_geoparquet_rows_are_written_in_large_groups(spark, tmp_path):
+    from smogline.sources.geoparquet import read_geoparquet, write_geoparquet
+
+    rows = spark.range(0, 25_000, 1, 1).selectExpr(
+        "id", "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(0, int(id)) AS data_hora",
+        "named_struct('x', double(id), 'y', 41.5D, 'srid', 4326) AS geometry",
+    )
+    assert write_geoparquet(rows, str(tmp_path / "points")) == 25_000
+    (file,) = glob.glob(str(tmp_path / "points" / "*.parquet"))
+    assert pq.ParquetFile(file).metadata.num_row_groups == 1
+    assert read_geoparquet(spark, str(tmp_path / "points")).exceptAll(rows).count() == 0
