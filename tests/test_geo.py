@@ -148,6 +148,15 @@ def test_catalog_finds_first_readings_in_daily_rows(spark):
     assert "Expand" not in catalog._jdf.queryExecution().toString()
 
 
+def test_table_with_enough_files_is_joined_without_moving_rows(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(0, 1200, 1, 12).write.parquet(path)
+    joined = geo.in_files(spark, path, 10)
+    assert joined.rdd.getNumPartitions() == 10
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in joined.collect()) == list(range(1200))
+
+
 def test_geoparquet_rows_are_written_in_large_groups(spark, tmp_path):
     from smogline.sources.geoparquet import read_geoparquet, write_geoparquet
 
