@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.functions.time import epoch_hours
+from smogline.functions.geo import EARTH_RADIUS_KM
+from smogline.functions.time import epoch_hours, hours_to_timestamp
 from smogline.operators.components import connected_components
 from smogline.operators.spatial import nearest_between, pairs_between
 from smogline.plans.geo import STATION_CATALOG_SQL, station_catalog
@@ -83,6 +87,50 @@ SELECT p.codi_eoi, p.area_urbana, t.people_5km, t.people_10km, t.people_25km, n.
 FROM p LEFT JOIN t ON p.codi_eoi = t.codi_eoi LEFT JOIN n ON p.codi_eoi = n.codi_eoi"""
 
 
+def _day_links(radius_km: float):
+    """Links (first episode, other episode) that connect whatever touches among one pollutant's episodes of a day."""
+    def link(day: pd.DataFrame) -> pd.DataFrame:
+        day = day.sort_values(["a", "codi_eoi"])
+        a, b, code = (day[c].to_numpy() for c in ("a", "b", "codi_eoi"))
+        lat, lon = np.radians(day["lat"].to_numpy()), np.radians(day["lon"].to_numpy())
+        left, firsts, others = np.arange(len(day)), [], []
+        while len(left):
+            # Everything reached from the first episode left is taken out at once, so few are compared twice.
+            first, left = left[0], left[1:]
+            reached = [first]
+            while reached and len(left):
+                i = reached.pop()
+                near = np.flatnonzero((a[left] <= b[i]) & (a[i] <= b[left]))
+                j = left[near]
+                h = np.sin((lat[j] - lat[i]) / 2) ** 2 + np.cos(lat[j]) * np.cos(lat[i]) * np.sin((lon[j] - lon[i]) / 2) ** 2
+                near = near[2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1))) <= radius_km]
+                found, left = left[near], np.delete(left, near)
+                reached.extend(found)
+                others.extend(found)
+                firsts.extend([first] * len(found))
+        u, v = np.array(firsts, dtype=np.int64), np.array(others, dtype=np.int64)
+        return pd.DataFrame({"magnitud": day["magnitud"].to_numpy()[u], "a_u": a[u], "eoi_u": code[u], "a_v": a[v], "eoi_v": code[v]})
+
+    return link
+
+
+def touching_episodes(episodes: DataFrame, stations: DataFrame, radius_km: float, max_hours: int) -> DataFrame:
+    """Links (``u``, ``v``) that connect the same episodes as all touching pairs do (see ``joined_events``).
+
+    Episodes are compared by the days that they reach, so long histories are never compared whole.  A day
+    has fewer links than episodes; pairs would grow with the square of the number of stations.
+    """
+    start, end = epoch_hours("episode_start"), epoch_hours("episode_end") + max_hours
+    days = F.explode(F.sequence(F.floor(start / 24), F.floor(end / 24))).alias("day")
+    places = broadcast_if_small(stations.select(F.col("id").alias("codi_eoi"), "lat", "lon"))
+    spans = episodes.select("magnitud", "codi_eoi", start.alias("a"), end.alias("b"), days).join(places, "codi_eoi")
+    links = spans.groupBy("magnitud", "day").applyInPandas(
+        _day_links(radius_km), "magnitud bigint, a_u bigint, eoi_u bigint, a_v bigint, eoi_v bigint"
+    )
+    name = lambda end: F.struct("magnitud", hours_to_timestamp(F.col(f"a_{end}")).alias("episode_start"), F.col(f"eoi_{end}").alias("codi_eoi"))
+    return links.select(name("u").alias("u"), name("v").alias("v"))
+
+
 def joined_events(episodes: DataFrame, stations: DataFrame, radius_km: float, max_hours: int) -> DataFrame:
     """Episodes (station, pollutant, start, end) with the ``event`` they belong to.
 
@@ -90,20 +138,10 @@ def joined_events(episodes: DataFrame, stations: DataFrame, radius_km: float, ma
     ``max_hours`` pass between them; an event is all that touching connects.  It is named
     after its first episode: pollutant, start and smallest station of that start.
     """
-    name = F.struct("magnitud", "episode_start", "codi_eoi")
-    episodes = written(episodes.withColumn("episode", name), "episodes")
-    near = pairs_between(stations, stations, radius_km).select("id_a", "id_b")
-    start, end = epoch_hours("episode_start"), epoch_hours("episode_end") + max_hours
-    # Episodes are matched by the days that they reach, so long histories are never compared whole.
-    days = F.explode(F.sequence(F.floor(start / 24), F.floor(end / 24))).alias("day")
-    spans = episodes.select("magnitud", "codi_eoi", "episode", start.alias("a"), end.alias("b"), days)
-    left = spans.join(broadcast_if_small(near), F.col("codi_eoi") == F.col("id_a")).select(
-        "magnitud", "day", F.col("id_b").alias("codi_eoi"), F.col("episode").alias("u"), F.col("a").alias("a1"), F.col("b").alias("b1")
-    )
-    touching = left.join(spans, ["magnitud", "day", "codi_eoi"]).where("a <= b1 and a1 <= b and u < episode").select(
-        "u", F.col("episode").alias("v")
+    episodes = written(episodes.withColumn("episode", F.struct("magnitud", "episode_start", "codi_eoi")), "episodes")
+    groups = connected_components(touching_episodes(episodes, stations, radius_km, max_hours), "u", "v").select(
+        F.col("node").alias("episode"), "component"
     )
-    groups = connected_components(touching, "u", "v").select(F.col("node").alias("episode"), "component")
     return episodes.join(groups, "episode", "left").withColumn("event", F.coalesce("component", "episode")).drop("component", "episode")
 
 
