@@ -35,6 +35,11 @@ FROM win w JOIN (SELECT codi_eoi, magnitud, day, count(DISTINCT batch_id) AS n F
   ON w.codi_eoi = n.codi_eoi AND w.magnitud = n.magnitud AND w.day = n.day"""
 
 
+def day_sums(hourly: DataFrame) -> DataFrame:
+    """Number and total of each day's readings: joined by day, these are 24 times fewer rows to move than hours."""
+    return hourly.groupBy(*SERIES, F.to_date("data_hora").alias("day")).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+
 def publish_monthly_means(hourly: DataFrame, table: PublishedTable) -> None:
     """Publish the monthly mean of every series, one partition for each month, before any delivery counts."""
     means = hourly.groupBy(*SERIES, month_start("data_hora").alias("month")).agg(
@@ -69,7 +74,7 @@ def refresh_monthly_means(hourly: DataFrame, deliveries: DeliveryStore, table: P
     in_months = lambda at: month_start(at).isin(months)
     span = F.col("data_hora").between(F.lit(min(months)).cast("timestamp_ntz"), F.add_months(F.lit(max(months)), 1).cast("timestamp_ntz"))
     few = broadcast_if_small(touched)
-    before = hourly.where(span & in_months("data_hora")).withColumns({"day": F.to_date("data_hora"), "month": month_start("data_hora")})
+    before = day_sums(hourly.where(span & in_months("data_hora"))).withColumn("month", month_start("day"))
     before = before.join(few, MONTH, "left_semi").join(days.select(*KEY), KEY, "left_anti").select(*MONTH, "n", "total")
     after = readings_of_winners(days.where(in_months("day"))).withColumn("month", month_start("day")).join(few, MONTH, "left_semi")
     means = before.unionByName(after.select(*MONTH, F.lit(1).cast("long").alias("n"), F.col("valor").alias("total"))).groupBy(*MONTH).agg(

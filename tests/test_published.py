@@ -1,5 +1,6 @@
 """Tables replaced while others read them, and GeoParquet files, also after writes that failed."""
 
+import datetime as dt
 import json
 import os
 import struct
@@ -118,3 +119,11 @@ def test_gini_equals_the_pair_formula(spark):
         got = weighted_gini(rows, ["k"], "x", "p").first()
         total, mean = sum(p for _, p in people), sum(x * p for x, p in people) / sum(p for _, p in people)
         assert got.gini == pytest.approx(sum(p * q * abs(x - y) for x, p in people for y, q in people) / (2 * total**2 * mean))
+
+
+def test_days_are_summed_before_they_are_matched(spark):
+    # Hours made up for the test.
+    rows = [(1, 8, dt.datetime(2024, 1, day, hour), 1, 2.0) for day in (1, 2) for hour in range(24)]
+    hourly = spark.createDataFrame(rows, "codi_eoi long, magnitud long, data_hora timestamp_ntz, n long, total double")
+    found = {(r.codi_eoi, r.magnitud, r.day, r.n, r.total) for r in refresh.day_sums(hourly).collect()}
+    assert found == {(1, 8, dt.date(2024, 1, day), 24, 48.0) for day in (1, 2)}
